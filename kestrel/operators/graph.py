@@ -172,3 +172,102 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         closure = cut_lineage(closure.unionByName(new))
         delta = new
     raise RuntimeError("transitive closure did not converge")
+
+
+def graph_from_edges(edges: DataFrame, attrs: DataFrame | None = None, default=None) -> tuple[DataFrame, DataFrame]:
+    """Vertices derived from the edge ends, with attributes attached (``default`` where missing)."""
+    ids = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
+    if attrs is None:
+        return ids, edges
+    v = ids.join(attrs, "id", "left")
+    if default is not None:
+        v = v.fillna(default)
+    return v, edges
+
+
+def subgraph(vertices: DataFrame, edges: DataFrame, predicate) -> tuple[DataFrame, DataFrame]:
+    """Vertices matching ``predicate`` and the edges whose two ends are both kept (two semi joins)."""
+    kept = vertices.where(predicate)
+    ids = kept.select("id")
+    e = edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi").join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
+    return kept, e
+
+
+def aggregate_messages(vertices: DataFrame, edges: DataFrame, message, agg, where=None) -> DataFrame:
+    """Aggregate a message over (source, edge, target) triplets at the target vertex.
+
+    ``message`` and ``where`` are Column expressions over ``src_*``, ``dst_*`` and edge columns; ``agg``
+    maps the ``msg`` column to an aggregate (for instance ``F.avg``).
+    """
+    v = vertices
+    s = v.select(*[F.col(c).alias(f"src_{c}") for c in v.columns])
+    d = v.select(*[F.col(c).alias(f"dst_{c}") for c in v.columns])
+    t = edges.join(s, edges["src"] == s["src_id"]).join(d, edges["dst"] == d["dst_id"])
+    if where is not None:
+        t = t.where(where)
+    return t.groupBy(F.col("dst").alias("id")).agg(agg(message).alias("msg"), F.count(F.lit(1)).alias("messages"))
+
+
+def pregel(vertices: DataFrame, edges: DataFrame, initial, send, merge, update, max_iter: int = 100, checkpoint_every: int = 1) -> DataFrame:
+    """Message passing until no vertex changes (or ``max_iter`` rounds).
+
+    ``vertices`` has ``id`` and ``value``.  ``send`` builds the message from ``src_value`` and edge columns,
+    ``merge`` aggregates messages (an aggregate function such as ``F.min``), and ``update`` combines
+    ``value`` and ``msg``.  Only vertices whose value changed send in the next round.
+    """
+    state = vertices.select("id", F.coalesce(F.col("value"), F.lit(initial)).alias("value"))
+    active = state
+    for i in range(max_iter):
+        msgs = edges.join(active.select(F.col("id").alias("src"), F.col("value").alias("src_value")), "src").select(
+            F.col("dst").alias("id"), send.alias("m")
+        ).groupBy("id").agg(merge(F.col("m")).alias("msg"))
+        joined = state.join(msgs, "id", "left")
+        new_value = F.when(F.col("msg").isNull(), F.col("value")).otherwise(update(F.col("value"), F.col("msg")))
+        nxt = joined.select("id", new_value.alias("value"), (F.col("msg").isNotNull() & ~new_value.eqNullSafe(F.col("value"))).alias("changed"))
+        if (i + 1) % checkpoint_every == 0:
+            nxt = cut_lineage(nxt)
+        active = nxt.where("changed").select("id", "value")
+        state = nxt.select("id", "value")
+        if active.isEmpty():
+            break
+    return state
+
+
+def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, weight: str = "weight") -> DataFrame:
+    """Weighted single-source shortest distances (Bellman-Ford as Pregel); unreachable is infinity."""
+    inf = float("inf")
+    v = vertices.select("id", F.when(F.col("id") == source, F.lit(0.0)).otherwise(F.lit(inf)).alias("value"))
+    e = edges.select("src", "dst", F.col(weight).cast("double").alias("w"))
+    start = v.where(F.col("id") == source)
+    state = v
+    active = start
+    for _ in range(10_000):
+        msgs = e.join(active.select(F.col("id").alias("src"), F.col("value").alias("d")), "src").groupBy(F.col("dst").alias("id")).agg(
+            F.min(F.col("d") + F.col("w")).alias("msg")
+        )
+        joined = state.join(msgs, "id", "left")
+        better = F.col("msg").isNotNull() & (F.col("msg") < F.col("value"))
+        nxt = cut_lineage(joined.select("id", F.when(better, F.col("msg")).otherwise(F.col("value")).alias("value"), better.alias("changed")))
+        active = nxt.where("changed").select("id", "value")
+        state = nxt.select("id", "value")
+        if active.isEmpty():
+            break
+    return state.withColumnRenamed("value", "distance")
+
+
+def pagerank_to_tolerance(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: float = 0.15, max_rounds: int = 1000) -> DataFrame:
+    """Unnormalised PageRank iterated until no rank moves by more than ``tol``."""
+    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
+    weighted = edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("outdeg")).alias("w")).repartition("src").persist()
+    ranks = cut_lineage(vertices.select("id", F.lit(1.0).alias("rank")))
+    for _ in range(max_rounds):
+        contrib = weighted.join(ranks.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
+            F.sum(F.col("rank") * F.col("w")).alias("received")
+        )
+        new = vertices.join(contrib, "id", "left").select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("received", F.lit(0.0))).alias("rank"))
+        new = cut_lineage(new)
+        delta = new.join(ranks.withColumnRenamed("rank", "old"), "id").agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        ranks = new
+        if delta is None or delta <= tol:
+            break
+    return ranks

@@ -60,3 +60,44 @@ def exact_stratified_sample(df: DataFrame, stratum: str, fraction: float, seed:
     rank = F.row_number().over(Window.partitionBy(stratum, "_bucket").orderBy("_draw", *[c for c in df.columns]))
     edge = edge.withColumn("_r", rank).where(F.col("_r") <= F.col("_room")).drop("_r")
     return whole.unionByName(edge).select(*df.columns)
+
+
+def sample_n(df: DataFrame, n: int, seed: int, cols: Sequence[str] | None = None) -> DataFrame:
+    """Exactly n rows (or all when fewer), the n smallest seeded hashes: a top-k, not a full sort."""
+    u = hash_uniform(seed, list(cols or df.columns))
+    return df.withColumn("_h", u).orderBy("_h", *df.columns).limit(n).drop("_h")
+
+
+def sample_by_key(df: DataFrame, key: str, fractions: dict, seed: int, replace: bool = False) -> DataFrame:
+    """Approximate stratified sample; with replacement each row repeats Poisson(fraction) times."""
+    if not replace:
+        return df.sampleBy(key, fractions, seed)
+    frac = F.coalesce(*[F.when(F.col(key) == F.lit(k), F.lit(float(v))) for k, v in fractions.items()], F.lit(0.0))
+    # Poisson draw by inversion of a per-row uniform; counts above 20 have negligible mass for fractions <= 1.
+    u = F.rand(seed)
+    cdf = F.aggregate(
+        F.sequence(F.lit(0), F.lit(20)),
+        F.struct(F.lit(0.0).alias("c"), F.exp(-frac).alias("p"), F.lit(0).alias("k")),
+        lambda acc, j: F.struct(
+            (acc["c"] + acc["p"]).alias("c"),
+            (acc["p"] * frac / (j + 1)).alias("p"),
+            (acc["k"] + F.when(acc["c"] + acc["p"] < u, 1).otherwise(0)).alias("k"),
+        ),
+    )
+    return df.withColumn("_k", cdf["k"]).where(F.col("_k") > 0).withColumn("_r", F.explode(F.array_repeat(F.lit(1), F.col("_k")))).drop("_k", "_r")
+
+
+def random_split(df: DataFrame, weights: list[float], seed: int, id_cols: Sequence[str] | None = None) -> list[DataFrame]:
+    """Disjoint parts by hash ranges of the id columns (independent of partitioning); ``randomSplit``
+    when no id is given."""
+    if not id_cols:
+        return df.randomSplit(weights, seed)
+    total = float(sum(weights))
+    u = hash_uniform(seed, list(id_cols))
+    tagged = df.withColumn("_u", u)
+    parts, lo = [], 0.0
+    for i, w in enumerate(weights):
+        hi = 2.0 if i == len(weights) - 1 else lo + w / total
+        parts.append(tagged.where((F.col("_u") >= lo) & (F.col("_u") < hi)).drop("_u"))
+        lo = hi
+    return parts

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import INTEGER_TOKEN, lower_tokens, safe_bigrams, tokens
-from kestrel.sources.tables import read_table
+from kestrel.sources.tables import read_table, spread
 
 
-def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "documents")
+def documents(spark: SparkSession, tables_dir: str, cols: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
+    """The documents' columns, spread over the cluster before tokenising."""
+    return spread(read_table(spark, tables_dir, "documents").select(*cols))
 
 
 def word_counts(df: DataFrame, text: str = "text") -> DataFrame:
@@ -24,7 +25,7 @@ def word_counts(df: DataFrame, text: str = "text") -> DataFrame:
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Case-sensitive frequency of every white-space token."""
-    return word_counts(documents(spark, tables_dir).select("text"))
+    return word_counts(documents(spark, tables_dir, ("text",)))
 
 
 _TOKENS_SQL = "list_filter(string_split_regex(coalesce(text, ''), '[ \\t\\r\\n]+'), lambda t: t <> '')"
@@ -53,7 +54,7 @@ SELECT rank::INTEGER AS rank, word, count FROM (
 
 def bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency of adjacent lower-cased token pairs within each document."""
-    docs = documents(spark, tables_dir).select(lower_tokens(F.col("text")).alias("t"))
+    docs = documents(spark, tables_dir, ("text",)).select(lower_tokens(F.col("text")).alias("t"))
     return docs.select(F.explode(safe_bigrams(F.col("t"))).alias("bigram")).groupBy("bigram").agg(
         F.count(F.lit(1)).alias("count")
     )
@@ -69,7 +70,7 @@ SELECT bigram, count(*) AS count FROM (
 
 def sum_of_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many integer tokens (optional '-', ASCII digits, fitting 64 bits) occur, and their exact sum."""
-    toks = documents(spark, tables_dir).select(F.explode(tokens(F.col("text"))).alias("t"))
+    toks = documents(spark, tables_dir, ("text",)).select(F.explode(tokens(F.col("text"))).alias("t"))
     nums = toks.where(F.col("t").rlike(INTEGER_TOKEN)).select(F.col("t").try_cast("bigint").alias("v")).where(
         F.col("v").isNotNull()
     )
@@ -105,7 +106,7 @@ def tf_idf(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
 
 
 def tfidf_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tf_idf(documents(spark, tables_dir).select("doc_id", "text"))
+    return tf_idf(documents(spark, tables_dir))
 
 
 TFIDF_TERMS_SQL = """

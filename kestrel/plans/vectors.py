@@ -11,13 +11,13 @@ import numpy as np
 from pyspark.ml import classification as C
 from pyspark.ml import clustering as K
 from pyspark.ml import feature as FT
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.vectors import clean_points, lloyd_kmeans, logistic_descent, nearest_centre
-from kestrel.sources.tables import read_table
+from kestrel.sources.tables import read_table, spread
 
 SEED = 42
 
@@ -192,6 +192,16 @@ def embedding_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.createDataFrame(rows, "i int, j int, correlation double")
 
 
+def gram_matrix(df: DataFrame, col: str = "x") -> np.ndarray:
+    """XᵀX of an array column, from one JVM aggregate: each row contributes its flattened outer product to a
+    ``Summarizer`` sum, so partial sums form inside every partition and only d² numbers per partition move."""
+    x = F.col(col)
+    outer = F.flatten(F.transform(x, lambda a: F.transform(x, lambda b: a * b)))
+    total = df.agg(Summarizer.sum(array_to_vector(outer)).alias("g")).first().g.toArray()
+    d = int(round(len(total) ** 0.5))
+    return total.reshape(d, d)
+
+
 def _row_matrix(df: DataFrame):
     from pyspark.mllib.linalg import Vectors as MV
     from pyspark.mllib.linalg.distributed import RowMatrix
@@ -200,19 +210,27 @@ def _row_matrix(df: DataFrame):
 
 
 def exact_column_cosines(df: DataFrame) -> np.ndarray:
-    """Exact cosine of every column pair from the Gram matrix (a distributed tree aggregate)."""
-    g = _row_matrix(df).computeGramianMatrix().toArray()
+    """Exact cosine of every column pair from the Gram matrix (NaN where a column is all zero)."""
+    g = gram_matrix(df)
     norms = np.sqrt(np.diag(g))
     with np.errstate(divide="ignore", invalid="ignore"):
         return g / np.outer(norms, norms)
 
 
-def column_cosine_similarity(spark: SparkSession, tables_dir: str, threshold: float = 0.1) -> DataFrame:
-    """Column-pair cosine similarities estimated by DIMSUM sampling (``RowMatrix.columnSimilarities``).
+def column_cosine_similarity(spark: SparkSession, tables_dir: str, threshold: float = 0.1, max_exact_dims: int = 1024) -> DataFrame:
+    """Cosine similarity of every pair of columns (i < j).
 
-    ``cosine_error`` measures the estimate against the exact Gram-matrix values.
+    With up to ``max_exact_dims`` columns the d × d Gram matrix is one aggregate whose cost grows with the
+    rows but whose shuffle does not, so the values are exact.  Wider matrices use DIMSUM sampling
+    (``RowMatrix.columnSimilarities(threshold)``), which keeps pairs above ``threshold`` accurate while
+    sampling away the quadratic work; ``cosine_error`` measures an estimate against exact values.
     """
     pts = points(spark, tables_dir)
+    d = len(pts.select("x").first().x)
+    if d <= max_exact_dims:
+        c = exact_column_cosines(pts)
+        rows = [(i, j, float(c[i, j])) for i in range(d) for j in range(i + 1, d) if np.isfinite(c[i, j])]
+        return spark.createDataFrame(rows, "i int, j int, similarity double")
     est = _row_matrix(pts).columnSimilarities(threshold).entries
     return spark.createDataFrame(est.map(lambda e: (int(e.i), int(e.j), float(e.value))), "i int, j int, similarity double")
 
@@ -233,11 +251,20 @@ def pca_embeddings(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFram
     return model.transform(points(spark, tables_dir)).select("vec_id", vector_to_array("proj").alias("projection"))
 
 
+def svd(df: DataFrame, k: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Top-k singular values and right singular vectors of a tall, narrow matrix.
+
+    The Gram matrix XᵀX is computed on Spark; its d × d eigenproblem is model-sized and solved locally.
+    """
+    vals, vecs = np.linalg.eigh(gram_matrix(df))
+    order = np.argsort(vals)[::-1][:k]
+    return np.sqrt(np.clip(vals[order], 0.0, None)), vecs[:, order]
+
+
 def svd_embeddings(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """Top singular values of the uncentred matrix; ``computeSVD`` also gives the right singular vectors."""
-    svd = _row_matrix(points(spark, tables_dir)).computeSVD(k, computeU=False)
-    vals = svd.s.toArray()
-    return spark.createDataFrame([(i, float(v)) for i, v in enumerate(vals)], "index int, singular_value double")
+    """Top singular values of the uncentred embedding matrix; ``svd`` also returns the right singular vectors."""
+    values, _ = svd(points(spark, tables_dir), k)
+    return spark.createDataFrame([(i, float(v)) for i, v in enumerate(values)], "index int, singular_value double")
 
 
 def embedding_scalers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,26 +320,54 @@ WHERE sqrt(list_sum(list_transform(list_zip(a.x, b.x), lambda t: (t[1] - t[2]) ^
 """
 
 
-def jaccard_lsh_near_duplicates(spark: SparkSession, tables_dir: str, threshold: float = 0.6, tables: int = 10) -> DataFrame:
-    """Near-duplicate document pairs by Jaccard distance of their lower-cased word sets.
+def minhash_bands(sets: DataFrame, id_col: str, rows_per_band: int, bands: int, seed: int = SEED) -> DataFrame:
+    """(id, band, key) rows: banded MinHash keys of each set of words.
 
-    MinHash LSH over binary term vectors proposes candidates; each candidate's exact distance is then
-    computed from the word sets themselves, and only pairs within the threshold are kept.
+    The words are exploded once; each of the ``rows_per_band × bands`` seeded hash functions is a plain
+    ``xxhash64`` whose minimum per set is a hash aggregate (code-generated, partially aggregated per
+    partition).  A band's key hashes its ``rows_per_band`` minima together.
     """
-    from kestrel.functions.text import lower_tokens
+    n = rows_per_band * bands
+    words = sets.select(id_col, F.explode("words").alias("w"))
+    sig = words.groupBy(id_col).agg(*[F.min(F.xxhash64(F.lit(seed * 1_000_003 + i), F.col("w"))).alias(f"m{i}") for i in range(n)])
+    band_keys = F.array(*[F.xxhash64(F.lit(b), *[F.col(f"m{b * rows_per_band + j}") for j in range(rows_per_band)]) for b in range(bands)])
+    return sig.select(id_col, F.posexplode(band_keys).alias("band", "key"))
 
-    docs = read_table(spark, tables_dir, "documents").where(F.col("text").isNotNull())
-    sets = docs.select("doc_id", F.array_distinct(lower_tokens(F.col("text"))).alias("words")).where(F.size("words") > 0)
-    tf = FT.HashingTF(inputCol="words", outputCol="v", numFeatures=1 << 20, binary=True)
-    vec = tf.transform(sets).persist()
-    mh = FT.MinHashLSH(inputCol="v", outputCol="h", numHashTables=tables, seed=SEED).fit(vec)
-    cand = mh.approxSimilarityJoin(vec, vec, min(1.0, threshold + 0.1), distCol="approx")
-    c = cand.select(
-        F.col("datasetA.doc_id").alias("doc_a"), F.col("datasetB.doc_id").alias("doc_b"),
-        F.col("datasetA.words").alias("wa"), F.col("datasetB.words").alias("wb"),
-    ).where(F.col("doc_a") < F.col("doc_b")).dropDuplicates(["doc_a", "doc_b"])
+
+def jaccard_near_duplicates(sets: DataFrame, id_col: str, threshold: float = 0.6, rows_per_band: int = 3, bands: int = 60, seed: int = SEED) -> DataFrame:
+    """Pairs of sets within a Jaccard distance, by banded MinHash LSH and an exact check.
+
+    Two sets become candidates when all hashes of some band agree, which happens with probability
+    1 - (1 - s^r)^b for Jaccard similarity s.  With r = 3 and b = 60 a pair at distance 0.6 (s = 0.4) is
+    proposed 98% of the time and a pair at s = 0.1 only 6% of the time, so unrelated sets that share
+    common words are mostly never compared.  Each candidate's exact distance comes from the sets.
+    """
+    # The sets feed the signatures and both sides of the exact check: materialise them once, in their own
+    # stage, so tokenising is not repeated or fused into the wide signature aggregate.
+    sets = sets.select(id_col, "words", F.size("words").alias("n")).persist()
+    sets.count()
+    keys = minhash_bands(sets, id_col, rows_per_band, bands, seed).persist()
+    a = keys.select(F.col(id_col).alias("id_a"), "band", "key")
+    b = keys.select(F.col(id_col).alias("id_b"), "band", "key")
+    cand = a.join(b, ["band", "key"]).where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()
+    # Sizes alone bound the similarity (|A ∩ B| <= min, |A ∪ B| >= max), which rules out most candidates
+    # before any word list is touched.
+    na = sets.select(F.col(id_col).alias("id_a"), F.col("n").alias("na"))
+    nb = sets.select(F.col(id_col).alias("id_b"), F.col("n").alias("nb"))
+    sized = cand.join(na, "id_a").join(nb, "id_b").where(F.least("na", "nb") >= F.lit(1.0 - threshold) * F.greatest("na", "nb"))
+    wa = sets.select(F.col(id_col).alias("id_a"), F.col("words").alias("wa"))
+    wb = sets.select(F.col(id_col).alias("id_b"), F.col("words").alias("wb"))
+    j = sized.join(wa, "id_a").join(wb, "id_b")
     inter = F.size(F.array_intersect("wa", "wb"))
-    union = F.size(F.array_union("wa", "wb"))
-    exact = c.select("doc_a", "doc_b", (F.lit(1.0) - inter / union).alias("distance"))
-    return exact.where(F.col("distance") <= threshold)
+    dist = F.lit(1.0) - inter / (F.col("na") + F.col("nb") - inter)
+    return j.select("id_a", "id_b", dist.alias("distance")).where(F.col("distance") <= threshold)
+
 
+def jaccard_lsh_near_duplicates(spark: SparkSession, tables_dir: str, threshold: float = 0.6) -> DataFrame:
+    """Near-duplicate document pairs by Jaccard distance of their lower-cased word sets."""
+    from kestrel.functions.text import lower_tokens
+
+    docs = spread(read_table(spark, tables_dir, "documents").where(F.col("text").isNotNull()).select("doc_id", "text"))
+    sets = docs.select("doc_id", F.array_distinct(lower_tokens(F.col("text"))).alias("words")).where(F.size("words") > 0)
+    pairs = jaccard_near_duplicates(sets, "doc_id", threshold)
+    return pairs.select(F.col("id_a").alias("doc_a"), F.col("id_b").alias("doc_b"), "distance")
