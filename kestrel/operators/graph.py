@@ -158,9 +158,8 @@ def hop_distances(vertices: DataFrame, edges: DataFrame, source: int, max_rounds
     return vertices.join(seen, "id", "left").select("id", "hops")
 
 
-def transitive_closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Every ordered pair joined by a directed path (semi-naive: only newly found pairs are extended)."""
-    e = edges.select("src", "dst").distinct()
+def _closure_semi_naive(e: DataFrame, max_rounds: int) -> DataFrame:
+    """Every ordered pair joined by a directed path: only newly found pairs are extended each round."""
     by_src = e.select(F.col("src").alias("mid"), F.col("dst").alias("to")).repartition("mid").persist()
     closure = cut_lineage(e)
     delta = closure
@@ -174,6 +173,71 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     raise RuntimeError("transitive closure did not converge")
 
 
+def reachable_from(edges: DataFrame, start: int, max_rounds: int = 10_000) -> DataFrame:
+    """Ids reachable from ``start`` by zero or more directed edges (breadth-first, frontier only)."""
+    adj = edges.select("src", "dst").distinct().repartition("src").persist()
+    spark = edges.sparkSession
+    seen = cut_lineage(spark.createDataFrame([(start,)], "id long"))
+    frontier = seen
+    for _ in range(max_rounds):
+        nxt = adj.join(frontier.select(F.col("id").alias("src")), "src").select(F.col("dst").alias("id")).distinct()
+        nxt = cut_lineage(nxt.join(seen, "id", "left_anti"))
+        if nxt.isEmpty():
+            return seen
+        seen = cut_lineage(seen.unionByName(nxt))
+        frontier = nxt
+    raise RuntimeError("reachability did not converge")
+
+
+def transitive_closure(edges: DataFrame, max_rounds: int = 10_000, bucket_size: int = 512) -> DataFrame:
+    """Every ordered pair joined by a directed path; a vertex on a cycle yields (v, v).
+
+    Social graphs have one giant strongly connected component, in which every vertex reaches the same
+    set, so extending paths vertex by vertex repeats the same work for each of its members.  Instead:
+
+    1. Find the strongly connected component of a pivot (the vertex with the largest in × out degree)
+       as the intersection of its forward and backward reachable sets.
+    2. Contract that component to one node and close the much smaller contracted graph semi-naively.
+       This is exact because the component is strongly connected: a path may enter and leave it
+       anywhere.
+    3. Expand the contracted node back to its members with two equi-joins.  The component's members are
+       split into buckets of ``bucket_size`` and the rows that expand into them are replicated per
+       bucket, so the quadratic block of pairs inside the component is produced by many tasks, not one.
+    """
+    e = edges.select("src", "dst").distinct().persist()
+    outd = e.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("o"))
+    ind = e.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("i"))
+    best = outd.join(ind, "id").orderBy(F.desc(F.col("o") * F.col("i")), F.asc("id")).first()
+    if best is None:
+        return _closure_semi_naive(e, max_rounds)
+    pivot = int(best.id)
+    forward = reachable_from(e, pivot, max_rounds)
+    backward = reachable_from(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")), pivot, max_rounds)
+    core = cut_lineage(forward.join(backward, "id"))
+    n_core = core.count()
+    if n_core <= 1:
+        return _closure_semi_naive(e, max_rounds)
+    in_core = core.select(F.col("id").alias("v"), F.lit(True).alias("c"))
+
+    def group(col):
+        j = F.when(F.col("c"), F.lit(pivot)).otherwise(F.col(col))
+        return j
+
+    m = e.join(in_core.withColumnRenamed("v", "src"), "src", "left").select(group("src").alias("src"), "dst")
+    m = m.join(in_core.withColumnRenamed("v", "dst"), "dst", "left").select("src", group("dst").alias("dst")).distinct()
+    small = _closure_semi_naive(m, max_rounds)
+    buckets = -(-n_core // bucket_size)
+    members = core.select(F.col("id").alias("member"), F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int").alias("bucket"))
+
+    def expand(df: DataFrame, col: str) -> DataFrame:
+        other = df.where(F.col(col) != pivot)
+        hot = df.where(F.col(col) == pivot).withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+        spread_rows = hot.join(members, "bucket").withColumn(col, F.col("member")).drop("bucket", "member")
+        return other.unionByName(spread_rows)
+
+    return expand(expand(small, "src"), "dst")
+
+
 def graph_from_edges(edges: DataFrame, attrs: DataFrame | None = None, default=None) -> tuple[DataFrame, DataFrame]:
     """Vertices derived from the edge ends, with attributes attached (``default`` where missing)."""
     ids = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()

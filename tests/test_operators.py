@@ -214,3 +214,30 @@ def test_models_and_extension_points(spark, tmp_path):
     assert proj.first().projected == [1.0, 4.0]
     merged = M.fit_with_params(M.C.LogisticRegression(), df, [{M.C.LogisticRegression().maxIter: 1}])
     assert merged is not None
+
+
+def _brute_closure(edges):
+    adj = {}
+    for a, b in edges:
+        adj.setdefault(a, set()).add(b)
+    out = set()
+    for s in {a for a, _ in edges}:
+        seen, stack = set(), list(adj.get(s, ()))
+        while stack:
+            v = stack.pop()
+            if v not in seen:
+                seen.add(v)
+                stack.extend(adj.get(v, ()))
+        out |= {(s, t) for t in seen}
+    return out
+
+
+@pytest.mark.parametrize("edges", [
+    [(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 4), (6, 6), (7, 1), (2, 8)],
+    [(1, 2), (2, 3), (1, 3)],
+    [(1, 1)],
+])
+def test_transitive_closure_against_brute_force(spark, edges):
+    df = spark.createDataFrame(edges, "src long, dst long")
+    got = {(r.src, r.dst) for r in G.transitive_closure(df, bucket_size=2).collect()}
+    assert got == _brute_closure(edges)
