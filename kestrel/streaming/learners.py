@@ -75,15 +75,32 @@ def streaming_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gradient_steps(batch: DataFrame, w: list[float], kind: str, step: float, iters: int) -> list[float]:
-    """Full-batch gradient descent steps on one micro-batch: least squares or logistic loss, mean gradient."""
+    """Full-batch gradient descent steps on one micro-batch (mean gradient).
+
+    For least squares the gradient is (XᵀX w - Xᵀy) / n, so one aggregate of XᵀX and Xᵀy (d² + d numbers,
+    partially aggregated per partition) serves every step and the steps run on that small summary.  The
+    logistic gradient has no such summary, so each of its steps is one aggregate.
+    """
     pts = batch.select("x", "y").persist()
     n = pts.count()
     if n == 0:
         pts.unpersist()
         return w
+    if kind == "squared":
+        x = F.col("x")
+        outer = F.flatten(F.transform(x, lambda a: F.transform(x, lambda b: a * b)))
+        xy = F.transform(x, lambda a: a * F.col("y"))
+        row = pts.agg(Summarizer.sum(array_to_vector(outer)).alias("g"), Summarizer.sum(array_to_vector(xy)).alias("b")).first()
+        d = len(w)
+        gram, xty = row.g.toArray().reshape(d, d), row.b.toArray()
+        wv = np.asarray(w, dtype=float)
+        for _ in range(iters):
+            wv = wv - step * (gram @ wv - xty) / n
+        pts.unpersist()
+        return wv.tolist()
     for _ in range(iters):
         margin = dot(F.col("x"), w)
-        err = (margin - F.col("y")) if kind == "squared" else (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - F.col("y"))
+        err = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - F.col("y")
         g = pts.agg(Summarizer.mean(array_to_vector(F.transform("x", lambda v: v * err))).alias("g")).first().g.toArray()
         w = [wi - step * gi for wi, gi in zip(w, g)]
     pts.unpersist()
@@ -123,8 +140,12 @@ def streaming_linear_regression(spark: SparkSession, tables_dir: str) -> DataFra
     return linear_regression_job(spark, tables_dir, f"{base}/test", f"{base}/weights", f"{base}/checkpoint")
 
 
-def logistic_regression_job(spark, tables_dir, out, model_path, checkpoint, step=1.0, iters=50, files_per_trigger=1) -> DataFrame:
-    """Online logistic classifier (target: label >= 5) trained on even ids, applied to odd ids."""
+def logistic_regression_job(spark, tables_dir, out, model_path, checkpoint, step=1.0, iters=10, files_per_trigger=1) -> DataFrame:
+    """Online logistic classifier (target: label >= 5) trained on even ids, applied to odd ids.
+
+    Each micro-batch takes ``iters`` full-batch gradient steps; every step is one Spark aggregate, so the
+    step count is the main cost per batch.
+    """
     e = clean_points(table_stream(spark, tables_dir, "embeddings", files_per_trigger)).where(F.col("label").isNotNull())
     s = e.select("vec_id", "x", F.when(F.col("label") >= 5, 1.0).otherwise(0.0).alias("y"))
     dim = len(clean_points(read_table(spark, tables_dir, "embeddings")).select("x").first().x)
