@@ -56,10 +56,10 @@ def explicit_factorisation(clean: DataFrame, rank: int = 10, iters: int = 5, reg
     """
     ids = _ids(clean)
     train, test = split_pairs(ids, test_fraction)
-    mean = train.agg(F.avg("rating").alias("m"))
-    centred = train.crossJoin(F.broadcast(mean)).withColumn("dev", F.col("rating") - F.col("m"))
+    mean = F.lit(train.agg(F.avg("rating")).first()[0])
+    centred = train.withColumn("dev", F.col("rating") - mean)
     model = _als(rank, iters, reg, rating="dev").fit(centred)
-    scored = model.transform(test.crossJoin(F.broadcast(mean)))
+    scored = model.transform(test.withColumn("m", mean))
     pred = F.least(F.greatest(F.col("prediction") + F.col("m"), F.lit(0.5)), F.lit(5.0)).cast("float")
     return model, train, scored.select("user_id", "movie_id", "rating", pred.alias("prediction"))
 

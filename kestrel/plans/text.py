@@ -91,17 +91,17 @@ def tf_idf(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
     """tf × ln((N + 1) / (df + 1)) for every (document, term); N counts documents with text.
 
     Term frequencies are one aggregate on (doc, term); document frequencies a second aggregate on the
-    result, joined back on the term.  N is a one-row aggregate, broadcast.
+    result, joined back on the term.  N is counted first and enters as a constant.
     """
     docs = df.where(F.col(text).isNotNull())
-    n_docs = docs.agg(F.count(F.lit(1)).alias("n"))
+    n_docs = docs.count()
     tf = docs.select(doc_id, F.explode(lower_tokens(F.col(text))).alias("term")).groupBy(doc_id, "term").agg(
         F.count(F.lit(1)).alias("tf")
     )
     dfreq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    j = tf.join(dfreq, "term").crossJoin(F.broadcast(n_docs))
+    j = tf.join(dfreq, "term")
     return j.select(
-        doc_id, "term", "tf", "df", (F.col("tf") * F.log((F.col("n") + 1) / (F.col("df") + 1))).alias("tfidf")
+        doc_id, "term", "tf", "df", (F.col("tf") * F.log(F.lit(n_docs + 1.0) / (F.col("df") + 1))).alias("tfidf")
     )
 
 

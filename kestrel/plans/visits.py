@@ -98,12 +98,11 @@ FROM cells JOIN r USING (url) JOIN c USING (status), n
 
 def goodness_of_fit_uniform(df: DataFrame, col: str) -> DataFrame:
     """Chi-square goodness of fit of category counts against equal shares."""
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("o"))
-    tot = counts.agg(F.sum("o").alias("n"), F.count(F.lit(1)).alias("k"))
-    j = counts.crossJoin(F.broadcast(tot))
-    e = F.col("n") / F.col("k")
-    res = j.agg(F.sum((F.col("o") - e) ** 2 / e).alias("statistic"), F.first("k").alias("k"))
-    res = res.select("statistic", (F.col("k") - 1).cast("int").alias("dof"))
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("o")).persist()
+    tot = counts.agg(F.sum("o").alias("n"), F.count(F.lit(1)).alias("k")).first()
+    e = F.lit(tot.n / tot.k)
+    res = counts.agg(F.sum((F.col("o") - e) ** 2 / e).alias("statistic"))
+    res = res.select("statistic", F.lit(tot.k - 1).cast("int").alias("dof"))
     return res.withColumn("pvalue", chi_square_sf(F.col("statistic"), F.col("dof")))
 
 
@@ -118,12 +117,11 @@ def ks_uniform(df: DataFrame, col: str) -> DataFrame:
     the range-partitioned row index, so no single task sorts everything.
     """
     ranked = with_row_index(df.select(col), [col], "_i")
-    n = ranked.agg(F.count(F.lit(1)).alias("_n"))
-    j = ranked.crossJoin(F.broadcast(n))
+    n = F.lit(float(ranked.count()))
     x = F.col(col)
-    d = F.greatest((F.col("_i") + 1) / F.col("_n") - x, x - F.col("_i") / F.col("_n"))
-    res = j.agg(F.max(d).alias("statistic"), F.first("_n").alias("_n"))
-    return res.select("statistic", kolmogorov_sf(F.sqrt("_n") * F.col("statistic")).alias("pvalue"))
+    d = F.greatest((F.col("_i") + 1) / n - x, x - F.col("_i") / n)
+    res = ranked.agg(F.max(d).alias("statistic"))
+    return res.select("statistic", kolmogorov_sf(F.sqrt(n) * F.col("statistic")).alias("pvalue"))
 
 
 def ks_test_time_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,7 +143,7 @@ def multilabel_url_metrics(spark: SparkSession, tables_dir: str, split_day: str
         F.collect_list(F.when(F.col("a"), F.col("url"))).alias("pred"),
         F.collect_list(F.when(F.col("b"), F.col("url"))).alias("act"),
     ).where((F.size("pred") > 0) | (F.size("act") > 0))
-    n_labels = v.agg(F.count_distinct("url").alias("L"))
+    n_labels = v.agg(F.count_distinct("url")).first()[0]
     inter = F.size(F.array_intersect("pred", "act"))
     union = F.size(F.array_union("pred", "act"))
     sp, sa = F.size("pred"), F.size("act")
@@ -153,9 +151,9 @@ def multilabel_url_metrics(spark: SparkSession, tables_dir: str, split_day: str
     def ratio(a, b):
         return F.when(b > 0, a / b).otherwise(F.lit(0.0))
 
-    m = per_user.crossJoin(F.broadcast(n_labels)).agg(
+    m = per_user.agg(
         F.avg(F.when(F.array_sort("pred") == F.array_sort("act"), 1.0).otherwise(0.0)).alias("subset_accuracy"),
-        (F.sum(sp + sa - 2 * inter) / (F.count(F.lit(1)) * F.first("L"))).alias("hamming_loss"),
+        (F.sum(sp + sa - 2 * inter) / (F.count(F.lit(1)) * F.lit(n_labels))).alias("hamming_loss"),
         F.sum(inter).alias("tp"),
         F.sum(sp).alias("np"),
         F.sum(sa).alias("na"),
