@@ -125,14 +125,30 @@ def welch_from_groups(groups: DataFrame) -> DataFrame:
     return out.withColumn("pvalue", t_two_sided_p(F.col("t"), F.col("df")))
 
 
-def ab_test(spark, tables_dir, out, checkpoint, files_per_trigger=1) -> DataFrame:
+def ab_test(spark, tables_dir, out, checkpoint, peace: int = 0, window: int = 0, files_per_trigger=1) -> DataFrame:
+    """Welch t-test of the success rate of even against odd users over the stream.
+
+    Each micro-batch stores its per-group count, sum and sum of squares under its batch id (views are
+    deduplicated in streaming state first).  The test combines the stored batches: all of them by
+    default, without the first ``peace`` batches, and only the last ``window`` batches when ``window`` is
+    positive; since the statistics are sums, any such range is exact.
+    """
     v = _views(spark, tables_dir, files_per_trigger=files_per_trigger).where(F.col("user_id").isNotNull())
     x = F.when(F.col("status") == 200, 1.0).otherwise(0.0)
     grp = F.when(F.col("user_id") % 2 == 0, F.lit("even")).otherwise(F.lit("odd"))
-    agg = v.select(grp.alias("grp"), x.alias("x")).groupBy("grp").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("s"), F.sum(F.col("x") * F.col("x")).alias("ss")
-    )
-    groups = _complete(spark, agg, out, checkpoint)
+    rows = v.select(grp.alias("grp"), x.alias("x"))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
+        agg = batch.groupBy("grp").agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("s"), F.sum(F.col("x") * F.col("x")).alias("ss"))
+        return agg.withColumn("batch", F.lit(batch_id))
+
+    run(rows.writeStream.foreachBatch(batch_writer(out, per_batch)), checkpoint)
+    stored = all_batches(spark, out, "grp string, n long, s double, ss double, batch long").where(F.col("batch") >= peace)
+    if window > 0:
+        last = stored.agg(F.max("batch")).first()[0]
+        if last is not None:
+            stored = stored.where(F.col("batch") > last - window)
+    groups = stored.groupBy("grp").agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("ss").alias("ss"))
     return welch_from_groups(groups)
 
 

@@ -81,6 +81,10 @@ def test_ab_test_matches_sql(spark, split_tables, sf, tmp_path):
     for c in ["mean_even", "mean_odd", "t", "df"]:
         assert got[c] == pytest.approx(want[c], rel=1e-9)
     assert 0 <= got.pvalue <= 1
+    # Skipping the first of three batches changes the sample; the last two batches equal a window of two.
+    skipped = visits.ab_test(spark, split_tables, out, ck, peace=1).collect()[0]
+    windowed = visits.ab_test(spark, split_tables, out, ck, window=2).collect()[0]
+    assert skipped.t == pytest.approx(windowed.t, rel=1e-12) and skipped.t != pytest.approx(got.t, rel=1e-12)
 
 
 def test_pm_stream_equals_batch(spark, split_tables, sf, tmp_path):
