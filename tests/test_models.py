@@ -154,9 +154,10 @@ def test_naive_bayes_against_numpy(spark, sf):
 def test_text_classifier(spark, sf, tmp_path):
     cv = doc_models.tuned_text_classifier(spark, sf)
     assert len(cv.avgMetrics) == 6
-    out = doc_models.score_documents(cv.bestModel, spark, sf).toPandas()
+    model = doc_models.text_model(cv)
+    out = doc_models.score_documents(model, spark, sf).toPandas()
     assert ((out.probability > 0.5) == (out.prediction == 1.0)).all()
-    again = recommend.save_and_reload(cv.bestModel, str(tmp_path / "m"))
+    again = recommend.save_and_reload(model, str(tmp_path / "m"))
     out2 = doc_models.score_documents(again, spark, sf).toPandas()
     assert np.allclose(out.sort_values("doc_id").probability.values, out2.sort_values("doc_id").probability.values)
 
