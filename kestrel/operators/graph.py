@@ -86,30 +86,33 @@ def undirected(edges: DataFrame) -> DataFrame:
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Weakly connected components labelled by their smallest vertex id (min-label propagation).
+def component_stars(edges: DataFrame) -> DataFrame:
+    """(id, component) for every vertex that an edge joins to a smaller one of its component.
 
-    Each round only vertices whose label just dropped send it to their neighbours; the loop ends when no
-    label changes, which takes at most the graph diameter plus one rounds.
+    Alternates large stars (larger neighbours move to the smallest vertex next to them) and small stars (smaller ones
+    do), which turns every component into a star around its smallest vertex in a number of rounds that grows
+    with the logarithm of its size.  A hub's edges stay separate rows, so adaptive execution can split them.
+    Ids may be of any type that sorts.
     """
-    adj = undirected(edges).repartition("src").persist()
-    labels = vertices.select("id", F.col("id").alias("component"))
-    # First round: every vertex takes the smallest id among itself and its neighbours.
-    changed = labels
-    for i in range(max_rounds):
-        msgs = (
-            adj.join(changed.select(F.col("id").alias("src"), F.col("component").alias("c")), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("c").alias("c"))
-        )
-        joined = labels.join(msgs, "id", "left")
-        new_labels = joined.select("id", F.least("component", F.coalesce("c", F.col("component"))).alias("component"), (F.col("c") < F.col("component")).alias("dropped"))
-        new_labels = cut_lineage(new_labels)
-        changed = new_labels.where(F.col("dropped")).select("id", "component")
-        labels = new_labels.select("id", "component")
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError("connected components did not converge")
+    ends = edges.where(F.col("src") != F.col("dst"))
+    pairs = cut_lineage(ends.select(F.greatest("src", "dst").alias("id"), F.least("src", "dst").alias("near")).distinct())
+    mark = None
+    while True:
+        state = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("id", "near").cast("decimal(38,0)"))).first()
+        if state == mark:
+            return pairs.withColumnRenamed("near", "component")
+        mark = state
+        both = pairs.unionByName(pairs.select(F.col("near").alias("id"), F.col("id").alias("near")))
+        least = both.groupBy("id").agg(F.min("near").alias("least")).select("id", F.least("id", "least").alias("least"))
+        large = both.join(least, "id").where(F.col("near") > F.col("id")).select(F.col("near").alias("id"), F.col("least").alias("near")).distinct()
+        least = large.groupBy("id").agg(F.min("near").alias("least"))
+        moved = large.join(least, "id").where(F.col("near") != F.col("least")).select(F.col("near").alias("id"), F.col("least").alias("near"))
+        pairs = cut_lineage(moved.unionByName(least.withColumnRenamed("least", "near")).distinct())
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Weakly connected components labelled by their smallest vertex id."""
+    return vertices.join(component_stars(edges), "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
 def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
