@@ -79,9 +79,11 @@ def learn_languages(docs: DataFrame, text: str, lang: str, most_texts: int = 5_0
     text or language teach nothing.
     """
     rows = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    share = rows.groupBy(F.col(lang).alias("known")).agg((F.lit(float(most_texts)) / F.count(F.lit(1))).alias("share"))
+    shares = [c for r in rows.groupBy(lang).count().collect() for c in (F.lit(r[0]), F.lit(most_texts / r[1]))]
+    if not shares:
+        return {}
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 30)) / float(1 << 30)
-    sample = rows.withColumn("draw", draw).join(share, F.col(lang) == F.col("known")).where("draw < share").select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    sample = rows.where(draw < F.create_map(*shares)[F.col(lang)]).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reader, totals = NgramReader(), {}
