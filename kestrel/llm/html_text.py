@@ -85,17 +85,24 @@ def never(features: frozenset[str]) -> bool:
 
 
 class Weights:
-    """What each feature adds to a word's score, and the score of a tag."""
+    """What each feature adds to a word's score, and the score of a tag.
+
+    ``inside`` and ``outside`` count words by feature in and beyond the marked text of labelled pages, under ""
+    all words and under "<" all tags.
+    """
+
+    #: Words of a feature that weigh as much as not knowing it.
+    PRIOR = 1_000
 
     def __init__(self, inside: dict[str, int], outside: dict[str, int]):
-        # "" counts all words, "<" all tags
-        total = np.log((inside.get("", 0) + 1) / (outside.get("", 0) + 1))
-        odds = lambda f: float(np.clip(np.log((inside.get(f, 0) + 1) / (outside.get(f, 0) + 1)) - total, -3, 3))
-        self.features = {f: odds(f) for f in inside.keys() | outside.keys() if f not in ("", "<")}
-        self.tag = min(odds("<") / 10, -0.05)
+        share = (inside.get("", 0) + 1) / (inside.get("", 0) + outside.get("", 0) + 2)
+        grown = lambda counts, f, part: 1 + counts.get(f, 0) / (self.PRIOR * part)
+        self.features = {f: float(np.clip(np.log(grown(inside, f, share) / grown(outside, f, 1 - share)), -3, 3)) for f in inside.keys() | outside.keys() if f not in ("", "<")}
+        # the share of tags in article text, but so that a word outweighs the tags of its paragraph
+        self.tag = -float(np.clip((inside.get("<", 0) + 1) / (inside.get("<", 0) + inside.get("", 0) + 1), 0.02, 0.1))
 
     def word(self, features: frozenset[str]) -> float:
-        return -3.0 if never(features) else 0.5 + sum(self.features.get(f, 0.0) for f in features)
+        return 0.0 if never(features) else 1.0 + sum(self.features.get(f, 0.0) for f in features)
 
 
 def main_text(page: str | None, weights: Weights) -> str:
@@ -134,7 +141,9 @@ def learn_weights(pages: DataFrame, page: str, most_pages: int = 5_000) -> Weigh
         for batch in batches:
             for text in batch["page"]:
                 for part, tags, features, _ in chunks(text):
-                    own = found[bool(features & MARKED) and not never(features)]
+                    if never(features):
+                        continue  # known already, and would count against the elements it shares with articles
+                    own = found[bool(features & MARKED)]
                     own["<"] += tags
                     if words := len((part or "").split()):
                         own.update(dict.fromkeys(features, words))
