@@ -12,11 +12,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.rows import pack, unpack
+from kestrel.llm.rows import pack, unpack, values
 from kestrel.llm.words import WordScanner, runs
 from kestrel.session import shared_dir
 from kestrel.sources.tables import read_table, spread
@@ -141,15 +141,16 @@ def searcher(spark: SparkSession, part: Windows):
     """A function of a text column: number of words, and matches with the given windows."""
     shared = spark.sparkContext.broadcast(part)
 
-    @F.pandas_udf(f"n_words long, matches {MATCHES}")
-    def search_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(f"n_words long, matches {MATCHES}")
+    def search_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = WordScanner()
+        match = pa.struct([("item", pa.string()), ("first_word", pa.int32()), ("n_words", pa.int32())])
         for texts in batches:
             n_words, found = [], []
-            for _, _, words, counts in scanner.texts(texts):
+            for _, _, words, counts in scanner.texts(values(texts)):
                 n_words.extend(counts)
                 found.extend(matches(words, counts, shared.value))
-            yield pd.DataFrame({"n_words": np.array(n_words, dtype=np.int64), "matches": found})
+            yield pa.StructArray.from_arrays([pa.array(n_words, pa.int64()), pa.array(found, pa.list_(match))], ["n_words", "matches"])
 
     return search_texts
 

@@ -15,9 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.rows import values
 from kestrel.sources.tables import read_table, spread
 
 #: Comments, elements whose content is no markup, tags, and text.
@@ -160,9 +162,9 @@ def extract_text(spark: SparkSession, page: Column, weights: Weights) -> Column:
     """The main text of each page, its blocks joined by single spaces; empty for null and for pages without text."""
     shared = spark.sparkContext.broadcast(weights)
 
-    @F.pandas_udf("string")
-    def extract(pages: pd.Series) -> pd.Series:
-        return pd.Series([main_text(p, shared.value) for p in pages], dtype=object)
+    @F.arrow_udf("string")
+    def extract(pages: pa.Array) -> pa.Array:
+        return pa.array([main_text(p, shared.value) for p in values(pages)], pa.string())
 
     return extract(page)
 

@@ -11,15 +11,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.rows import values
 from kestrel.sources.tables import read_table, spread
 
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3)
 #: Characters handled at once; longer texts are cut into pieces of this length and their pieces added up.
-PIECE = 1 << 20
+PIECE = 1 << 18
 UNKNOWN = "und"
 
 
@@ -85,24 +88,24 @@ def learn_languages(docs: DataFrame, text: str, lang: str, most_texts: int = 5_0
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 30)) / float(1 << 30)
     sample = rows.where(draw < F.create_map(*shares)[F.col(lang)]).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, totals = NgramReader(), {}
         for batch in batches:
-            for name, texts in batch.groupby("lang")["text"]:
+            for name in batch["lang"].unique().to_pylist():
                 total = totals.setdefault(name, np.zeros(BUCKETS + 1, dtype=np.int64))
-                for _, parts in reader.pieces(texts):
+                for _, parts in reader.pieces(values(batch.filter(pc.equal(batch["lang"], name))["text"])):
                     for row in reader.read(parts)[2]:
                         total += np.bincount(row, minlength=BUCKETS + 1)
         for name, total in totals.items():
             found = np.flatnonzero(total[:BUCKETS])
-            yield pd.DataFrame({"lang": name, "bucket": found, "n": total[found]})
+            yield pa.RecordBatch.from_pydict({"lang": [name] * len(found), "bucket": found, "n": total[found]})
 
     def weigh(counts: pd.DataFrame) -> pd.DataFrame:
         dense = np.full(BUCKETS, smoothing)
         dense[counts["bucket"]] += counts["n"]
         return pd.DataFrame({"lang": counts["lang"].iloc[:1], "weights": [np.log(dense / dense.sum()).astype(np.float32).tobytes()]})
 
-    summed = sample.mapInPandas(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+    summed = sample.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     learned = summed.groupBy("lang").applyInPandas(weigh, "lang string, weights binary").collect()
     return {r["lang"]: np.frombuffer(r["weights"], dtype=np.float32) for r in sorted(learned, key=lambda r: r["lang"])}
 
@@ -117,14 +120,14 @@ def identify_language(spark: SparkSession, text: Column, languages: dict[str, np
     table = np.stack([np.append(languages[n], np.float32(0)) for n in names]) if names else None
     shared = spark.sparkContext.broadcast((names, table))
 
-    @F.pandas_udf("lang string, score double")
-    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang string, score double")
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reader = NgramReader()
         names, table = shared.value
         for texts in batches:
             letters = np.zeros(len(texts), dtype=np.int64)
             scores = np.zeros((len(texts), max(1, len(names))))
-            for owners, parts in reader.pieces(texts):
+            for owners, parts in reader.pieces(values(texts)):
                 starts, found, buckets = reader.read(parts)
                 np.add.at(letters, owners, found)
                 for k in range(len(names)):
@@ -133,7 +136,8 @@ def identify_language(spark: SparkSession, text: Column, languages: dict[str, np
             best = scores.argmax(axis=1)
             posterior = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
             known = (letters > 0) & bool(names)
-            yield pd.DataFrame({"lang": np.where(known, np.array(names or [UNKNOWN], dtype=object)[best], UNKNOWN), "score": np.where(known, posterior, 0.0)})
+            told = np.where(known, np.array(names or [UNKNOWN], dtype=object)[best], UNKNOWN)
+            yield pa.StructArray.from_arrays([pa.array(told, pa.string()), pa.array(np.where(known, posterior, 0.0))], ["lang", "score"])
 
     return identify(text)
 

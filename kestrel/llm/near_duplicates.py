@@ -16,11 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.llm.rows import pack, unpack
+from kestrel.llm.rows import pack, unpack, values
 from kestrel.llm.words import BASE, WordScanner, mix, runs
 from kestrel.operators.graph import component_stars
 from kestrel.session import shared_dir
@@ -78,10 +79,10 @@ def signatures(owners: np.ndarray, items: np.ndarray, weights: np.ndarray, n_tex
     return (kept & item_mask).reshape(n_texts, COMPONENTS)
 
 
-def sign(texts: pd.Series, scanner: WordScanner) -> pd.DataFrame:
+def sign(texts: pa.Array, scanner: WordScanner) -> pa.Array:
     """For each text an id of its set of runs, their number, and its bands' hashes; nulls for texts without words."""
     ids, sizes, bands = [], [], []
-    for begin, stop, words, counts in scanner.texts(texts):
+    for begin, stop, words, counts in scanner.texts(values(texts)):
         n = stop - begin
         owners, items, times = weighted_shingles(words, counts)
         size = np.bincount(owners, minlength=n)
@@ -93,27 +94,28 @@ def sign(texts: pd.Series, scanner: WordScanner) -> pd.DataFrame:
         ids += [s.tobytes() if c else None for s, c in zip(sums, size)]
         sizes += size.tolist()
         bands += [k if c else None for k, c in zip(keys, size)]
-    return pd.DataFrame({"runs_id": ids, "n_runs": np.array(sizes, dtype=np.int32), "bands": bands})
+    columns = [pa.array(ids, pa.binary()), pa.array(sizes, pa.int32()), pa.array(bands, pa.list_(pa.int64()))]
+    return pa.StructArray.from_arrays(columns, ["runs_id", "n_runs", "bands"])
 
 
-@F.pandas_udf(SIGNATURE)
-def signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+@F.arrow_udf(SIGNATURE)
+def signature(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     scanner = WordScanner()
     for texts in batches:
         yield sign(texts, scanner)
 
 
-@F.pandas_udf(T.BinaryType())
-def shingle_set(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+@F.arrow_udf(T.BinaryType())
+def shingle_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The distinct runs of each text as sorted 32-bit hashes."""
     scanner = WordScanner()
     for texts in batches:
         out = []
-        for begin, stop, words, counts in scanner.texts(texts):
+        for begin, stop, words, counts in scanner.texts(values(texts)):
             owners, items, _ = weighted_shingles(words, counts)
             parts = np.split((items >> np.uint64(32)).astype(np.uint32), np.searchsorted(owners, np.arange(1, stop - begin)))
             out += [np.unique(p).tobytes() for p in parts]
-        yield pd.Series(out, dtype=object)
+        yield pa.array(out, pa.binary())
 
 
 @F.pandas_udf(T.DoubleType())

@@ -21,11 +21,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from kestrel.llm.rows import pack, unpack
+from kestrel.llm.rows import pack, unpack, values
 from kestrel.llm.words import BASE, mix, powers
 from kestrel.session import shared_dir
 from kestrel.sources.tables import read_table, spread
@@ -35,7 +37,7 @@ GRAM = 64
 #: Starts of grams in a string, less one.
 REACH = LENGTH - GRAM
 #: Bytes scanned at once, unless one text is longer.
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 #: Pieces of one anchor that are merged without dividing them first.
 GROUP = 2_000
 #: Pieces of all anchors that a task merges at once.
@@ -114,24 +116,26 @@ def segments(texts) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
         yield np.array(owners), np.array(offsets), held
 
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def anchor_hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def anchor_hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The anchors of each text, once for each place."""
     finder = AnchorFinder()
     for texts in batches:
         out = [[] for _ in texts]
-        for owners, _, block in segments(texts):
+        for owners, _, block in segments(values(texts)):
             rows = finder.pieces(block)[1]
             split = np.split(rows["anchor"].to_numpy(), np.searchsorted(rows["text"], np.arange(1, len(block))))
             for owner, found in zip(owners, split):
                 out[owner] = np.concatenate([out[owner], found]) if len(out[owner]) else found
-        yield pd.Series(out, dtype=object)
+        yield pa.array(out, pa.list_(pa.int64()))
 
 
-PIECES = "key binary, at int, group long, before int, strings int, twice boolean, piece binary"
+PIECES = pa.schema({
+    "key": pa.binary(), "at": pa.int32(), "group": pa.int64(), "before": pa.int32(), "strings": pa.int32(), "twice": pa.bool_(), "piece": pa.binary(),
+})
 
 
-def cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pieces of texts (key, bytes, anchors) at the given anchors, grouped by anchor.
 
     ``strings`` strings start from ``at`` on, the first of them ``before`` bytes ahead of the anchor.  Of equal pieces
@@ -140,8 +144,8 @@ def cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     finder = AnchorFinder()
     salted = lambda anchors, texts: mix(anchors.astype(np.int64).view(np.uint64) ^ (texts.astype(np.uint64) * np.uint64(BASE)))
     for batch in batches:
-        keys, anchors = batch["key"].to_numpy(), batch["anchors"].to_numpy()
-        for owners, offsets, block in segments(batch["bytes"]):
+        keys, anchors = (batch[c].to_numpy(zero_copy_only=False) for c in ("key", "anchors"))
+        for owners, offsets, block in segments(values(batch["bytes"])):
             joined, rows = finder.pieces(block)
             begins = np.cumsum([0] + [len(t) for t in block])
             wanted = [np.asarray(anchors[i]) for i in owners]
@@ -162,7 +166,8 @@ def cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             })
             for some in range(0, len(rows), MERGED):
                 part = slice(some, some + MERGED)
-                yield whole.iloc[part].assign(piece=[joined[a : b + LENGTH] if c else None for a, b, c in zip(first[part], last[part], carries[part])])
+                rows = whole.iloc[part].assign(piece=[joined[a : b + LENGTH] if c else None for a, b, c in zip(first[part], last[part], carries[part])])
+                yield pa.RecordBatch.from_pandas(rows, PIECES, preserve_index=False)
 
 
 def merge_transforms(groups: np.ndarray, pieces: list[bytes], before: np.ndarray, strings: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -319,7 +324,7 @@ def shortened_texts(docs: DataFrame, text: str = "text") -> DataFrame:
         F.collect_set(F.when(F.col("members") <= GROUP, F.col("anchor"))).alias("few"), F.collect_set(F.when(F.col("members") > GROUP, F.col("anchor"))).alias("many")
     )
     held = texts.join(listed, "key", "left").where((F.col("copies") > 1) | F.col("few").isNotNull()).checkpoint()
-    cut = lambda anchors: held.where(F.size(anchors) > 0).select("key", "bytes", F.col(anchors).alias("anchors")).mapInPandas(cut_pieces, PIECES)
+    cut = lambda anchors: held.where(F.size(anchors) > 0).select("key", "bytes", F.col(anchors).alias("anchors")).mapInArrow(cut_pieces, from_arrow_schema(PIECES))
     found = merge_groups(cut("few"))
     if not held.where(F.size("many") > 0).isEmpty():
         found = found.unionByName(merge_large_groups(cut("many")))

@@ -15,11 +15,12 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.rows import values
 from kestrel.sources.tables import read_table, spread
 
 #: Runs remembered by a task; the store is emptied when full.
@@ -126,11 +127,11 @@ def token_count(spark: SparkSession, text: Column, vocabulary_file: str) -> Colu
     with open(vocabulary_file, encoding="utf-8") as f:
         shared = spark.sparkContext.broadcast(WordVocabulary(f.read()))
 
-    @F.pandas_udf("long")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = TokenCounter(shared.value)
         for texts in batches:
-            yield pd.Series([counter.text(t) for t in texts], dtype="int64")
+            yield pa.array([counter.text(t) for t in values(texts)], pa.int64())
 
     return count(text)
 

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Bytes scanned at once; working arrays take about thirty times as much memory.
-BLOCK = 1 << 21
+BLOCK = 1 << 19
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse
 
 
