@@ -203,7 +203,8 @@ def duplicate_groups(docs: DataFrame, document_id: str = "doc_id", text: str = "
     stars = component_stars(links.unionByName(similar(apart, sets, threshold)))
 
     grouped = signed.select("key", "id", "node").join(stars.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    leads = grouped.groupBy("component").agg(F.min("id").alias("class_id"), F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("lead"))
+    # from its checkpoint this joins by a plain exchange, so that a large group's rows can be split over tasks
+    leads = grouped.groupBy("component").agg(F.min("id").alias("class_id"), F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("lead")).checkpoint()
     return grouped.join(leads, "component").select("key", "id", "class_id", (F.col("key") == F.col("lead.key")).alias("first"))
 
 

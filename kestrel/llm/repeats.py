@@ -116,18 +116,20 @@ def segments(texts) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
         yield np.array(owners), np.array(offsets), held
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def anchor_hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The anchors of each text, once for each place."""
+@F.arrow_udf(T.ArrayType(T.StructType().add("anchor", T.LongType()).add("times", T.LongType())))
+def anchor_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The anchors of each text and how often they occur in it."""
     finder = AnchorFinder()
     for texts in batches:
-        out = [[] for _ in texts]
+        found = [[] for _ in range(len(texts))]
         for owners, _, block in segments(values(texts)):
             rows = finder.pieces(block)[1]
-            split = np.split(rows["anchor"].to_numpy(), np.searchsorted(rows["text"], np.arange(1, len(block))))
-            for owner, found in zip(owners, split):
-                out[owner] = np.concatenate([out[owner], found]) if len(out[owner]) else found
-        yield pa.array(out, pa.list_(pa.int64()))
+            for owner, part in zip(owners, np.split(rows["anchor"].to_numpy(dtype=np.int64), np.searchsorted(rows["text"], np.arange(1, len(block))))):
+                found[owner].append(part)
+        counted = [np.unique(np.concatenate(parts or [np.zeros(0, np.int64)]), return_counts=True) for parts in found]
+        anchors, times = (np.concatenate([c[i] for c in counted]).astype(np.int64) for i in (0, 1))
+        offsets = np.cumsum([0, *(len(c[0]) for c in counted)])
+        yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays([pa.array(anchors), pa.array(times)], ["anchor", "times"]))
 
 
 PIECES = pa.schema({
@@ -318,8 +320,9 @@ def shortened_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     shared_dir(docs.sparkSession)
     long = docs.where(F.octet_length(text) >= LENGTH).select(text_key(F.col(text)).alias("key"), F.col(text).cast("binary").alias("bytes"))
     texts = long.groupBy("key").agg(F.first("bytes").alias("bytes"), F.count(F.lit(1)).alias("copies"))
-    anchors = long.select("key", anchor_hashes("bytes").alias("anchors")).dropDuplicates(["key"]).select("key", F.explode("anchors").alias("anchor")).checkpoint()
-    members = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    anchors = long.select("key", anchor_counts("bytes").alias("anchors")).dropDuplicates(["key"]).select("key", F.inline("anchors")).checkpoint()
+    # from its checkpoint this joins by a plain exchange, so that a frequent anchor's rows can be split over tasks
+    members = anchors.groupBy("anchor").agg(F.sum("times").alias("members")).where("members > 1").checkpoint()
     listed = anchors.join(members, "anchor").groupBy("key").agg(
         F.collect_set(F.when(F.col("members") <= GROUP, F.col("anchor"))).alias("few"), F.collect_set(F.when(F.col("members") > GROUP, F.col("anchor"))).alias("many")
     )
