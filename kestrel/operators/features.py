@@ -68,8 +68,11 @@ def quantile_discretize(df: DataFrame, col: str, buckets: int = 3, relative_erro
 
 
 def string_index(df: DataFrame, col: str, out: str | None = None):
-    """Category to index by descending frequency (ties alphabetical).  Returns (model, frame)."""
-    model = FT.StringIndexer(inputCol=col, outputCol=out or f"{col}_index", stringOrderType="frequencyDesc", handleInvalid="keep").fit(df)
+    """Category to index by descending frequency (ties alphabetical).  Returns (model, frame).
+
+    Rows without a category are left out, so that indexes stand for known categories only.
+    """
+    model = FT.StringIndexer(inputCol=col, outputCol=out or f"{col}_index", stringOrderType="frequencyDesc", handleInvalid="skip").fit(df)
     return model, model.transform(df)
 
 

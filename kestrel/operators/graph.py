@@ -3,12 +3,14 @@
 Iterative algorithms run one join and one aggregate per round.  Every few rounds the working frame is
 checkpointed to the shared work folder (``spark.checkpoint.dir``), which cuts the lineage so the plan does
 not grow with the number of rounds and a lost executor recomputes at most a few rounds.  Edge tables are
-hash-partitioned once on their join key and reused, so later rounds shuffle only the small per-vertex
-frames.
+checkpointed too and joined by plain exchanges, which lets adaptive execution split the edges of a hub over
+several tasks.  Loops end when nothing changes any more, not after a number of rounds.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,8 +49,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, rounds: int = 10, reset: flo
     Dead ends pass nothing on; a vertex with no in-edge gets ``reset``.
     """
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
-    weighted = edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("outdeg")).alias("w"))
-    weighted = weighted.repartition("src").persist()
+    weighted = cut_lineage(edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("outdeg")).alias("w")))
     ranks = vertices.select("id", F.lit(1.0).alias("rank"))
     for i in range(rounds):
         contrib = (
@@ -67,7 +68,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, rounds: int = 10, reset: flo
 def link_pagerank(links: DataFrame, rounds: int = 10, reset: float = 0.15, checkpoint_every: int = 3) -> DataFrame:
     """Classic link PageRank: pages start at 1.0 as sources; only pages that receive rank stay in the set."""
     out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
-    weighted = links.join(out_deg, "src").select("src", "dst", (1.0 / F.col("outdeg")).alias("w")).repartition("src").persist()
+    weighted = cut_lineage(links.join(out_deg, "src").select("src", "dst", (1.0 / F.col("outdeg")).alias("w")))
     ranks = links.select(F.col("src").alias("id")).distinct().select("id", F.lit(1.0).alias("rank"))
     for i in range(rounds):
         ranks = (
@@ -144,13 +145,13 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return vertices.join(credits, "id", "left").select("id", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"))
 
 
-def hop_distances(vertices: DataFrame, edges: DataFrame, source: int, max_rounds: int = 10_000) -> DataFrame:
+def hop_distances(vertices: DataFrame, edges: DataFrame, source: int) -> DataFrame:
     """Breadth-first search: fewest directed hops from ``source``; null when unreachable."""
-    adj = edges.select("src", "dst").distinct().repartition("src").persist()
+    adj = cut_lineage(edges.select("src", "dst").distinct())
     spark = vertices.sparkSession
     seen = spark.createDataFrame([(source, 0)], "id long, hops long")
     frontier = seen
-    for d in range(1, max_rounds):
+    for d in count(1):
         nxt = adj.join(frontier.select(F.col("id").alias("src")), "src").select(F.col("dst").alias("id")).distinct()
         nxt = nxt.join(seen, "id", "left_anti").select("id", F.lit(d).cast("long").alias("hops"))
         nxt = cut_lineage(nxt)
@@ -161,38 +162,36 @@ def hop_distances(vertices: DataFrame, edges: DataFrame, source: int, max_rounds
     return vertices.join(seen, "id", "left").select("id", "hops")
 
 
-def _closure_semi_naive(e: DataFrame, max_rounds: int) -> DataFrame:
+def _closure_semi_naive(e: DataFrame) -> DataFrame:
     """Every ordered pair joined by a directed path: only newly found pairs are extended each round."""
-    by_src = e.select(F.col("src").alias("mid"), F.col("dst").alias("to")).repartition("mid").persist()
+    by_src = cut_lineage(e.select(F.col("src").alias("mid"), F.col("dst").alias("to")))
     closure = cut_lineage(e)
     delta = closure
-    for _ in range(max_rounds):
+    while True:
         step = delta.join(by_src, delta["dst"] == by_src["mid"]).select("src", F.col("to").alias("dst")).distinct()
         new = cut_lineage(step.join(closure, ["src", "dst"], "left_anti"))
         if new.isEmpty():
             return closure
         closure = cut_lineage(closure.unionByName(new))
         delta = new
-    raise RuntimeError("transitive closure did not converge")
 
 
-def reachable_from(edges: DataFrame, start: int, max_rounds: int = 10_000) -> DataFrame:
+def reachable_from(edges: DataFrame, start: int) -> DataFrame:
     """Ids reachable from ``start`` by zero or more directed edges (breadth-first, frontier only)."""
-    adj = edges.select("src", "dst").distinct().repartition("src").persist()
+    adj = cut_lineage(edges.select("src", "dst").distinct())
     spark = edges.sparkSession
     seen = cut_lineage(spark.createDataFrame([(start,)], "id long"))
     frontier = seen
-    for _ in range(max_rounds):
+    while True:
         nxt = adj.join(frontier.select(F.col("id").alias("src")), "src").select(F.col("dst").alias("id")).distinct()
         nxt = cut_lineage(nxt.join(seen, "id", "left_anti"))
         if nxt.isEmpty():
             return seen
         seen = cut_lineage(seen.unionByName(nxt))
         frontier = nxt
-    raise RuntimeError("reachability did not converge")
 
 
-def transitive_closure(edges: DataFrame, max_rounds: int = 10_000, bucket_size: int = 512) -> DataFrame:
+def transitive_closure(edges: DataFrame, bucket_size: int = 512) -> DataFrame:
     """Every ordered pair joined by a directed path; a vertex on a cycle yields (v, v).
 
     Social graphs have one giant strongly connected component, in which every vertex reaches the same
@@ -207,19 +206,19 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 10_000, bucket_size:
        split into buckets of ``bucket_size`` and the rows that expand into them are replicated per
        bucket, so the quadratic block of pairs inside the component is produced by many tasks, not one.
     """
-    e = edges.select("src", "dst").distinct().persist()
+    e = cut_lineage(edges.select("src", "dst").distinct())
     outd = e.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("o"))
     ind = e.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("i"))
     best = outd.join(ind, "id").orderBy(F.desc(F.col("o") * F.col("i")), F.asc("id")).first()
     if best is None:
-        return _closure_semi_naive(e, max_rounds)
+        return _closure_semi_naive(e)
     pivot = int(best.id)
-    forward = reachable_from(e, pivot, max_rounds)
-    backward = reachable_from(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")), pivot, max_rounds)
+    forward = reachable_from(e, pivot)
+    backward = reachable_from(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")), pivot)
     core = cut_lineage(forward.join(backward, "id"))
     n_core = core.count()
     if n_core <= 1:
-        return _closure_semi_naive(e, max_rounds)
+        return _closure_semi_naive(e)
     in_core = core.select(F.col("id").alias("v"), F.lit(True).alias("c"))
 
     def group(col):
@@ -228,7 +227,7 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 10_000, bucket_size:
 
     m = e.join(in_core.withColumnRenamed("v", "src"), "src", "left").select(group("src").alias("src"), "dst")
     m = m.join(in_core.withColumnRenamed("v", "dst"), "dst", "left").select("src", group("dst").alias("dst")).distinct()
-    small = _closure_semi_naive(m, max_rounds)
+    small = _closure_semi_naive(m)
     buckets = -(-n_core // bucket_size)
     members = core.select(F.col("id").alias("member"), F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int").alias("bucket"))
 
@@ -275,8 +274,8 @@ def aggregate_messages(vertices: DataFrame, edges: DataFrame, message, agg, wher
     return t.groupBy(F.col("dst").alias("id")).agg(agg(message).alias("msg"), F.count(F.lit(1)).alias("messages"))
 
 
-def pregel(vertices: DataFrame, edges: DataFrame, initial, send, merge, update, max_iter: int = 100, checkpoint_every: int = 1) -> DataFrame:
-    """Message passing until no vertex changes (or ``max_iter`` rounds).
+def pregel(vertices: DataFrame, edges: DataFrame, initial, send, merge, update, max_iter: int | None = None, checkpoint_every: int = 1) -> DataFrame:
+    """Message passing until no vertex changes, or for the ``max_iter`` rounds asked for.
 
     ``vertices`` has ``id`` and ``value``.  ``send`` builds the message from ``src_value`` and edge columns,
     ``merge`` aggregates messages (an aggregate function such as ``F.min``), and ``update`` combines
@@ -284,7 +283,7 @@ def pregel(vertices: DataFrame, edges: DataFrame, initial, send, merge, update,
     """
     state = vertices.select("id", F.coalesce(F.col("value"), F.lit(initial)).alias("value"))
     active = state
-    for i in range(max_iter):
+    for i in count() if max_iter is None else range(max_iter):
         msgs = edges.join(active.select(F.col("id").alias("src"), F.col("value").alias("src_value")), "src").select(
             F.col("dst").alias("id"), send.alias("m")
         ).groupBy("id").agg(merge(F.col("m")).alias("msg"))
@@ -301,14 +300,17 @@ def pregel(vertices: DataFrame, edges: DataFrame, initial, send, merge, update,
 
 
 def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, weight: str = "weight") -> DataFrame:
-    """Weighted single-source shortest distances (Bellman-Ford as Pregel); unreachable is infinity."""
+    """Weighted single-source shortest distances (Bellman-Ford as Pregel); unreachable is infinity.
+
+    A cycle whose weights add up to less than zero has no shortest path, and the rounds would not end.
+    """
     inf = float("inf")
     v = vertices.select("id", F.when(F.col("id") == source, F.lit(0.0)).otherwise(F.lit(inf)).alias("value"))
     e = edges.select("src", "dst", F.col(weight).cast("double").alias("w"))
     start = v.where(F.col("id") == source)
     state = v
     active = start
-    for _ in range(10_000):
+    while True:
         msgs = e.join(active.select(F.col("id").alias("src"), F.col("value").alias("d")), "src").groupBy(F.col("dst").alias("id")).agg(
             F.min(F.col("d") + F.col("w")).alias("msg")
         )
@@ -322,12 +324,12 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, weight: s
     return state.withColumnRenamed("value", "distance")
 
 
-def pagerank_to_tolerance(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: float = 0.15, max_rounds: int = 1000) -> DataFrame:
+def pagerank_to_tolerance(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: float = 0.15) -> DataFrame:
     """Unnormalised PageRank iterated until no rank moves by more than ``tol``."""
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
-    weighted = edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("outdeg")).alias("w")).repartition("src").persist()
+    weighted = cut_lineage(edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("outdeg")).alias("w")))
     ranks = cut_lineage(vertices.select("id", F.lit(1.0).alias("rank")))
-    for _ in range(max_rounds):
+    while True:
         contrib = weighted.join(ranks.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
             F.sum(F.col("rank") * F.col("w")).alias("received")
         )

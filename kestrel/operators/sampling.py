@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,27 +23,52 @@ def random_split_parts(df: DataFrame, test_fraction: float, seed: int, part: str
     return df.withColumn(part, F.when(u < test_fraction, F.lit("test")).otherwise(F.lit("train")))
 
 
+def with_copy_number(df: DataFrame, name: str = "_copy") -> DataFrame:
+    """Rows with a number that tells equal rows apart, from 1 on.
+
+    Equal rows are counted and laid out again, so draws from a row's hash and its number depend on the data alone, not
+    on files, partitions or cores.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_times"))
+    return counted.withColumn(name, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times")))).drop("_times")
+
+
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``."""
-    return df.where(F.rand(seed) < fraction)
+    """Keep each row independently with probability ``fraction``; the same seed keeps the same rows in any layout."""
+    return with_copy_number(df).where(hash_uniform(seed, [*df.columns, "_copy"]) < fraction).drop("_copy")
+
+
+def poisson_draw(u: Column, rate: Column, most_rate: float) -> Column:
+    """A Poisson count by inversion of the uniform draw ``u``.
+
+    Terms are added until what is left is below the resolution of a double for every rate up to ``most_rate``.
+    """
+    terms = math.ceil(most_rate + 12 * math.sqrt(most_rate) + 25)
+    start = F.struct(F.exp(-rate).alias("below"), F.exp(-rate).alias("p"), F.lit(0).alias("k"))
+    return F.aggregate(
+        F.sequence(F.lit(1), F.lit(terms)), start,
+        lambda a, j: F.struct((a["below"] + a["p"] * rate / j).alias("below"), (a["p"] * rate / j).alias("p"), (a["k"] + F.when(a["below"] <= u, 1).otherwise(0)).alias("k")),
+        lambda a: a["k"],
+    )
 
 
 def sample_with_replacement(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Poisson sample: each row appears k ~ Poisson(fraction) times."""
-    return df.sample(withReplacement=True, fraction=fraction, seed=seed)
+    """Poisson sample: each row appears k ~ Poisson(fraction) times, the same in any layout."""
+    times = poisson_draw(hash_uniform(seed, [*df.columns, "_copy"]), F.lit(float(fraction)), fraction)
+    return with_copy_number(df).withColumn("_times", times).where("_times > 0").select(*df.columns, F.explode(F.sequence(F.lit(1), "_times")).alias("_copy")).drop("_copy")
 
 
 def exact_stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int, buckets: int = 4096) -> DataFrame:
     """Exactly ``ceil(fraction * n)`` rows from each stratum of ``n`` rows, without replacement.
 
-    Every row gets a random 64-bit draw.  Draws are cut into ``buckets`` ranges; counting rows per
+    Every row gets a 64-bit draw from its hash.  Draws are cut into ``buckets`` ranges; counting rows per
     (stratum, range) gives a small table whose running totals show, for each stratum, which ranges are taken
     whole and which single range holds the cut.  Only the rows of that boundary range are ranked, so a
     stratum holding a third of all rows is never gathered into one task.
     """
-    draw = F.xxhash64(F.lit(seed), F.rand(seed))
+    draw = F.xxhash64(F.lit(seed), *df.columns, "_copy")
     b = (F.shiftrightunsigned(draw, 64 - buckets.bit_length() + 1)).cast("int")
-    drawn = df.withColumn("_draw", draw).withColumn("_bucket", b).persist()
+    drawn = with_copy_number(df).withColumn("_draw", draw).withColumn("_bucket", b)
     per_bucket = drawn.groupBy(stratum, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(stratum).orderBy("_bucket")
     totals = per_bucket.select(
@@ -70,21 +96,12 @@ def sample_n(df: DataFrame, n: int, seed: int, cols: Sequence[str] | None = None
 
 def sample_by_key(df: DataFrame, key: str, fractions: dict, seed: int, replace: bool = False) -> DataFrame:
     """Approximate stratified sample; with replacement each row repeats Poisson(fraction) times."""
+    rate = F.coalesce(*[F.when(F.col(key) == F.lit(k), F.lit(float(v))) for k, v in fractions.items()], F.lit(0.0))
+    numbered, draw = with_copy_number(df), hash_uniform(seed, [*df.columns, "_copy"])
     if not replace:
-        return df.sampleBy(key, fractions, seed)
-    frac = F.coalesce(*[F.when(F.col(key) == F.lit(k), F.lit(float(v))) for k, v in fractions.items()], F.lit(0.0))
-    # Poisson draw by inversion of a per-row uniform; counts above 20 have negligible mass for fractions <= 1.
-    u = F.rand(seed)
-    cdf = F.aggregate(
-        F.sequence(F.lit(0), F.lit(20)),
-        F.struct(F.lit(0.0).alias("c"), F.exp(-frac).alias("p"), F.lit(0).alias("k")),
-        lambda acc, j: F.struct(
-            (acc["c"] + acc["p"]).alias("c"),
-            (acc["p"] * frac / (j + 1)).alias("p"),
-            (acc["k"] + F.when(acc["c"] + acc["p"] < u, 1).otherwise(0)).alias("k"),
-        ),
-    )
-    return df.withColumn("_k", cdf["k"]).where(F.col("_k") > 0).withColumn("_r", F.explode(F.array_repeat(F.lit(1), F.col("_k")))).drop("_k", "_r")
+        return numbered.where(draw < rate).drop("_copy")
+    drawn = numbered.withColumn("_times", poisson_draw(draw, rate, max(fractions.values(), default=0.0))).where("_times > 0")
+    return drawn.select(*df.columns, F.explode(F.sequence(F.lit(1), "_times")).alias("_copy")).drop("_copy")
 
 
 def random_split(df: DataFrame, weights: list[float], seed: int, id_cols: Sequence[str] | None = None) -> list[DataFrame]:

@@ -49,20 +49,25 @@ def kmeans_update(centres, counts, batch: DataFrame, decay: float = 1.0):
     return centres, counts
 
 
+def start_centres(points: DataFrame, k: int, seed: int = SEED) -> list[list[float]]:
+    """``k`` different points of the training set, chosen by a seeded hash; fewer if it has fewer."""
+    drawn = points.groupBy("x").agg(F.min("vec_id").alias("vec_id")).orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(k)
+    return [list(r.x) for r in drawn.collect()]
+
+
 def streaming_kmeans_job(spark, tables_dir, out, model_path, checkpoint, k=10, decay=1.0, files_per_trigger=1) -> DataFrame:
-    """Train on even ids, assign odd ids, batch by batch; test points use the centres as of their batch."""
+    """Train on even ids, then assign odd ids, batch by batch: test points get the nearest centre stored for their batch."""
     stream = clean_points(table_stream(spark, tables_dir, "embeddings", files_per_trigger)).select("vec_id", "x")
-    dim = len(clean_points(read_table(spark, tables_dir, "embeddings")).select("x").first().x)
-    rng = np.random.default_rng(SEED)
-    start = ([list(rng.normal(size=dim)) for _ in range(k)], [0.0] * k)
+    chosen = start_centres(clean_points(read_table(spark, tables_dir, "embeddings")).where("vec_id % 2 = 0"), k)
+    start = (chosen, [0.0] * len(chosen))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         centres, counts = _load_vectors(spark, model_path, batch_id, start)
-        test = batch.where(F.col("vec_id") % 2 == 1)
-        write_batch(test.select("vec_id", nearest_centre(F.col("x"), centres).alias("cluster")), out, batch_id)
         centres, counts = kmeans_update(centres, counts, batch.where(F.col("vec_id") % 2 == 0), decay)
         _store_vectors(spark, model_path, batch_id, centres, counts)
+        test = batch.where(F.col("vec_id") % 2 == 1)
+        write_batch(test.select("vec_id", nearest_centre(F.col("x"), centres).alias("cluster")), out, batch_id)
         batch.unpersist()
 
     run(stream.writeStream.foreachBatch(per_batch), checkpoint)

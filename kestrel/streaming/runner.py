@@ -20,7 +20,7 @@ from kestrel.sources.tables import table_schema
 def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
     """A table of a tables folder read as a file stream, one file per micro-batch by default.
 
-    The table may be one Parquet file or a folder of them; files are taken in name order.
+    The table may be one Parquet file or a folder of them; files are taken in order of their modification time.
     """
     schema = table_schema(spark, tables_dir, name)
     path = f"{tables_dir.rstrip('/')}/{name}.parque[t]"

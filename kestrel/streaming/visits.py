@@ -1,9 +1,8 @@
 """Click-stream streaming jobs over ``page_visits`` read as a stream in ingest order.
 
-Redeliveries are removed with streaming ``dropDuplicates`` on ``visit_id`` (state in the RocksDB state
-store, spread over shuffle partitions).  Windows are event-time and the results are complete-mode, so
-late views still count and nothing is dropped; ``watermark`` bounds state when a lateness limit is known,
-at the price of dropping views later than it.
+A visit can be delivered several times, and its first arrival counts, whichever batch brings it.  Each micro-batch
+therefore stores one row for each visit it brought, and nothing else is written again.  Results are read from the
+stored views: the first arrival of each visit, then event-time windows, so late views count and nothing is dropped.
 """
 
 from __future__ import annotations
@@ -12,28 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.stats import t_two_sided_p
+from kestrel.operators.relational import first_by
 from kestrel.session import run_dir
 from kestrel.sources.tables import read_table
 from kestrel.streaming.runner import all_batches, batch_writer, latest_batch, run, table_stream
 
+VIEWS = "visit_id long, event_time timestamp, ingest_time timestamp, url string, status int, zip_code int, user_id long"
 
-def _views(spark: SparkSession, tables_dir: str, watermark: str | None = None, files_per_trigger: int = 1) -> DataFrame:
-    s = table_stream(spark, tables_dir, "page_visits", files_per_trigger)
-    if watermark:
-        s = s.withWatermark("event_time", watermark)
-    return s.dropDuplicates(["visit_id"])
 
+def stored_views(spark: SparkSession, tables_dir: str, out: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+    """First arrivals of all visits streamed so far, with the ``batch`` that brought them."""
+    stream = table_stream(spark, tables_dir, "page_visits", files_per_trigger).select(*[c.split()[0] for c in VIEWS.split(", ")])
+    store = batch_writer(out, lambda views, batch: first_by(views, ["visit_id"], "ingest_time").withColumn("batch", F.lit(batch).cast("long")))
+    run(stream.writeStream.foreachBatch(store), checkpoint)
+    return first_by(all_batches(spark, out, f"{VIEWS}, batch long"), ["visit_id"], "ingest_time")
 
-def _complete(spark, agg: DataFrame, out: str, checkpoint: str, finish=None) -> DataFrame:
-    run(agg.writeStream.outputMode("complete").foreachBatch(batch_writer(out, finish)), checkpoint)
-    return latest_batch(spark, out)
+
+def windowed(views: DataFrame, size: str, slide: str) -> DataFrame:
+    """Views once for each window [start, end) that holds their event time."""
+    cut = views.withColumn("w", F.window("event_time", size, slide))
+    return cut.select("*", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).drop("w")
 
 
 def url_counts_sliding(spark, tables_dir, out, checkpoint, size="10 seconds", slide="2 seconds", files_per_trigger=1) -> DataFrame:
-    v = _views(spark, tables_dir, files_per_trigger=files_per_trigger)
-    agg = v.groupBy(F.window("event_time", size, slide).alias("w"), "url").agg(F.count(F.lit(1)).alias("views"))
-    shaped = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "url", "views")
-    return _complete(spark, shaped, out, checkpoint)
+    views = windowed(stored_views(spark, tables_dir, out, checkpoint, files_per_trigger), size, slide)
+    return views.groupBy("window_start", "window_end", "url").agg(F.count(F.lit(1)).alias("views"))
 
 
 def page_view_url_counts_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,16 +45,10 @@ def page_view_url_counts_sliding(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def error_rate_by_zip(spark, tables_dir, out, checkpoint, size="30 seconds", slide="2 seconds", alert=0.05, files_per_trigger=1) -> DataFrame:
-    v = _views(spark, tables_dir, files_per_trigger=files_per_trigger)
-    agg = v.groupBy(F.window("event_time", size, slide).alias("w"), "zip_code").agg(
-        F.count(F.lit(1)).alias("views"), F.count_if(F.col("status") != 200).alias("errors")
-    )
+    views = windowed(stored_views(spark, tables_dir, out, checkpoint, files_per_trigger), size, slide)
+    rates = views.groupBy("window_start", "window_end", "zip_code").agg(F.count(F.lit(1)).alias("views"), F.count_if(F.col("status") != 200).alias("errors"))
     rate = F.col("errors").cast("double") / F.col("views").cast("double")
-    shaped = agg.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "zip_code", "views", "errors",
-        rate.alias("error_rate"), (rate > F.lit(alert)).alias("alert"),
-    )
-    return _complete(spark, shaped, out, checkpoint)
+    return rates.withColumns({"error_rate": rate, "alert": rate > F.lit(alert)})
 
 
 def page_view_error_rate_by_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,16 +58,10 @@ def page_view_error_rate_by_zip(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def active_users(spark, tables_dir, out, checkpoint, size="15 seconds", slide="2 seconds", files_per_trigger=1) -> DataFrame:
-    """Exact distinct users per window: deduplicate (window, user) pairs, then count non-null users.
-
-    Streaming aggregation has no exact distinct count, and this keeps the state to one entry per active
-    user and window.
-    """
-    s = table_stream(spark, tables_dir, "page_visits", files_per_trigger)
-    pairs = s.select(F.window("event_time", size, slide).alias("w"), "user_id").dropDuplicates(["w", "user_id"])
-    agg = pairs.groupBy("w").agg(F.count("user_id").alias("active_users"))
-    shaped = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "active_users")
-    return _complete(spark, shaped, out, checkpoint)
+    """Exact number of distinct users in each window; users are counted once before windows are."""
+    views = windowed(stored_views(spark, tables_dir, out, checkpoint, files_per_trigger), size, slide)
+    users = views.select("window_start", "window_end", "user_id").distinct()
+    return users.groupBy("window_start", "window_end").agg(F.count("user_id").alias("active_users"))
 
 
 def page_view_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,9 +70,12 @@ def page_view_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def running_url_counts(spark, tables_dir, out, checkpoint, files_per_trigger=1) -> DataFrame:
-    v = _views(spark, tables_dir, files_per_trigger=files_per_trigger)
-    agg = v.groupBy("url").agg(F.count(F.lit(1)).alias("views"))
-    return _complete(spark, agg, out, checkpoint)
+    """Streaming state keeps the first arrival of each visit; every trigger counts and writes all of them."""
+    stream = table_stream(spark, tables_dir, "page_visits", files_per_trigger)
+    first = stream.groupBy("visit_id").agg(F.min_by("url", "ingest_time").alias("url"))
+    count = batch_writer(out, lambda visits, _: visits.groupBy("url").agg(F.count(F.lit(1)).alias("views")))
+    run(first.writeStream.outputMode("complete").foreachBatch(count), checkpoint)
+    return latest_batch(spark, out)
 
 
 def page_view_running_url_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,12 +85,10 @@ def page_view_running_url_counts(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def user_enrich(spark, tables_dir, out, checkpoint, files_per_trigger=1) -> DataFrame:
-    """Stream-static inner join of first-arrival views with the accounts table (append mode)."""
-    v = _views(spark, tables_dir, files_per_trigger=files_per_trigger).where(F.col("user_id").isNotNull())
-    acc = read_table(spark, tables_dir, "accounts").select(F.col("account_id").alias("user_id"), "username")
-    joined = v.join(acc, "user_id").select("visit_id", "event_time", "url", "user_id", "username")
-    run(joined.writeStream.outputMode("append").foreachBatch(batch_writer(out)), checkpoint)
-    return all_batches(spark, out, "visit_id long, event_time timestamp, url string, user_id long, username string")
+    """First-arrival views with the name of their account; views of unknown accounts give no row."""
+    accounts = read_table(spark, tables_dir, "accounts").select(F.col("account_id").alias("user_id"), "username")
+    views = stored_views(spark, tables_dir, out, checkpoint, files_per_trigger)
+    return views.join(accounts, "user_id").select("visit_id", "event_time", "url", "user_id", "username")
 
 
 def page_view_user_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,28 +119,16 @@ def welch_from_groups(groups: DataFrame) -> DataFrame:
 def ab_test(spark, tables_dir, out, checkpoint, peace: int = 0, window: int = 0, files_per_trigger=1) -> DataFrame:
     """Welch t-test of the success rate of even against odd users over the stream.
 
-    Each micro-batch stores its per-group count, sum and sum of squares under its batch id (views are
-    deduplicated in streaming state first).  The test combines the stored batches: all of them by
-    default, without the first ``peace`` batches, and only the last ``window`` batches when ``window`` is
-    positive; since the statistics are sums, any such range is exact.
+    A view belongs to the batch that brought its first arrival.  The test takes all batches by default, leaves out
+    the first ``peace`` ones, and takes only the last ``window`` ones when ``window`` is positive.
     """
-    v = _views(spark, tables_dir, files_per_trigger=files_per_trigger).where(F.col("user_id").isNotNull())
+    views = stored_views(spark, tables_dir, out, checkpoint, files_per_trigger).where((F.col("batch") >= peace) & F.col("user_id").isNotNull())
     x = F.when(F.col("status") == 200, 1.0).otherwise(0.0)
-    grp = F.when(F.col("user_id") % 2 == 0, F.lit("even")).otherwise(F.lit("odd"))
-    rows = v.select(grp.alias("grp"), x.alias("x"))
-
-    def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
-        agg = batch.groupBy("grp").agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("s"), F.sum(F.col("x") * F.col("x")).alias("ss"))
-        return agg.withColumn("batch", F.lit(batch_id))
-
-    run(rows.writeStream.foreachBatch(batch_writer(out, per_batch)), checkpoint)
-    stored = all_batches(spark, out, "grp string, n long, s double, ss double, batch long").where(F.col("batch") >= peace)
+    group = F.when(F.col("user_id") % 2 == 0, F.lit("even")).otherwise(F.lit("odd"))
     if window > 0:
-        last = stored.agg(F.max("batch")).first()[0]
-        if last is not None:
-            stored = stored.where(F.col("batch") > last - window)
-    groups = stored.groupBy("grp").agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("ss").alias("ss"))
-    return welch_from_groups(groups)
+        last = views.agg(F.max("batch")).first()[0]
+        views = views.where(F.col("batch") > F.lit(last) - window)
+    return welch_from_groups(views.groupBy(group.alias("grp")).agg(F.count(F.lit(1)).alias("n"), F.sum(x).alias("s"), F.sum(x * x).alias("ss")))
 
 
 def streaming_ab_test(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,7 +147,7 @@ def _windows_sql(size_s: int, slide_s: int) -> str:
     )
 
 
-_VIEWS_SQL = "WITH views AS (SELECT visit_id, arg_min(event_time, ingest_time) AS event_time, arg_min(url, ingest_time) AS url, arg_min(status, ingest_time) AS status, arg_min(zip_code, ingest_time) AS zip_code, arg_min(user_id, ingest_time) AS user_id FROM page_visits GROUP BY visit_id)"
+_VIEWS_SQL = "WITH views AS (SELECT * FROM page_visits QUALIFY row_number() OVER (PARTITION BY visit_id ORDER BY ingest_time) = 1)"
 
 PAGE_VIEW_URL_COUNTS_SLIDING_SQL = f"""{_VIEWS_SQL}
 SELECT window_start, window_end, url, count(*) AS views FROM {_windows_sql(10, 2)} GROUP BY 1, 2, 3
@@ -181,11 +160,11 @@ SELECT window_start, window_end, zip_code, count(*) AS views, count(*) FILTER (W
 FROM {_windows_sql(30, 2)} GROUP BY 1, 2, 3
 """
 
-PAGE_VIEW_ACTIVE_USERS_SQL = f"""WITH views AS (SELECT * FROM page_visits)
+PAGE_VIEW_ACTIVE_USERS_SQL = f"""{_VIEWS_SQL}
 SELECT window_start, window_end, count(DISTINCT user_id) AS active_users FROM {_windows_sql(15, 2)} GROUP BY 1, 2
 """
 
-PAGE_VIEW_RUNNING_URL_COUNTS_SQL = "SELECT url, count(DISTINCT visit_id) AS views FROM page_visits GROUP BY url"
+PAGE_VIEW_RUNNING_URL_COUNTS_SQL = f"{_VIEWS_SQL} SELECT url, count(*) AS views FROM views GROUP BY url"
 
 PAGE_VIEW_USER_ENRICH_SQL = f"""{_VIEWS_SQL}
 SELECT v.visit_id, v.event_time, v.url, v.user_id, a.username FROM views v JOIN accounts a ON a.account_id = v.user_id

@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from kestrel.operators.vectors import clean_points
 from kestrel.plans import telemetry, text
 from kestrel.streaming import ingest, learners, visits
 from kestrel.streaming import text as stext
@@ -149,16 +150,31 @@ def test_streaming_kmeans_one_batch_is_one_lloyd_step(spark, sf, tmp_path):
     e = e[e.embedding.notna()]
     X = np.stack(e.embedding.values).astype(np.float32).astype(np.float64)
     ids = e.vec_id.values
-    rng = np.random.default_rng(learners.SEED)
-    c0 = np.array([rng.normal(size=X.shape[1]) for _ in range(10)])
+    c0 = np.array(learners.start_centres(clean_points(spark.read.parquet(f"{sf}/embeddings.parquet")).where("vec_id % 2 = 0"), 10))
     train = X[ids % 2 == 0]
+    assert len(c0) == 10 and all((train == c).all(1).any() for c in c0)
     a = ((train[:, None] - c0[None]) ** 2).sum(-1).argmin(1)
     step = np.array([train[a == i].mean(0) if (a == i).any() else c0[i] for i in range(10)])
     stored = spark.read.parquet(f"{model}/batch_id=0").orderBy("idx").toPandas()
     assert np.allclose(np.stack(stored.v.values), step, atol=1e-9)
     test = X[ids % 2 == 1]
-    want = ((test[:, None] - c0[None]) ** 2).sum(-1).argmin(1)
+    want = ((test[:, None] - step[None]) ** 2).sum(-1).argmin(1)
     assert (got.set_index("vec_id").loc[ids[ids % 2 == 1]].cluster.values == want).all()
+    assert got.cluster.nunique() > 5
+
+
+def test_first_arrival_counts_in_any_order(spark, odd, tmp_path):
+    """The odd rows hold redeliveries that differ; here the latest deliveries come in the first batch."""
+    rows = pq.read_table(os.path.join(odd, "page_visits.parquet"))
+    order = rows.to_pandas().sort_values("ingest_time", ascending=False, kind="stable").index.values
+    os.makedirs(tmp_path / "t" / "page_visits.parquet")
+    for i, part in enumerate(np.array_split(order, 3)):
+        pq.write_table(rows.take(part), tmp_path / "t" / "page_visits.parquet" / f"part-{i}.parquet")
+    shutil.copy(os.path.join(odd, "accounts.parquet"), tmp_path / "t")
+    for job, sql in CASES[:5]:
+        for folder in (odd, str(tmp_path / "t")):
+            out = tmp_path / f"{job.__name__}-{os.path.basename(folder)}"
+            assert_same(job(spark, folder, str(out / "o"), str(out / "c")), odd, sql)
 
 
 def test_online_regressions_beat_zero(spark, split_tables, tmp_path):
