@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.session import shared_dir
+
 
 def first_by(df: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """One row per key: the row with the smallest ``order`` value (the first arrival).
@@ -29,36 +30,32 @@ def last_by(df: DataFrame, key: Sequence[str], order: str | Column) -> DataFrame
     return picked.select(*key, *[F.col(f"_last.{c}").alias(c) for c in rest])
 
 
+def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Adds a column that is costly to compute and read by several later steps.
+
+    Filters and projections above would otherwise each repeat the expression; they do not move through a generator.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def with_row_index(df: DataFrame, order_by: Sequence[str], name: str = "row_index", partitions: int | None = None) -> DataFrame:
     """Consecutive 0-based positions in the order of ``order_by`` without a single-partition window.
 
-    The rows are range-partitioned on the ordering columns and sorted inside each partition; each partition
-    numbers its own rows, the per-partition counts (one small row per partition) give the offsets, and a
-    broadcast join of those offsets adds them.  Work and memory stay spread over all partitions.
+    The rows are range-partitioned on the ordering columns, with a hash of the row after them so that one common value
+    spreads over several partitions.  Rows are numbered inside their partition; the counts of the partitions (one
+    small row each) give the offsets.  The numbered rows are checkpointed, since a partition that is computed again
+    must not number them differently.
     """
+    shared_dir(df.sparkSession)
     n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n_parts, *order_by).sortWithinPartitions(*order_by)
-    out_schema = T.StructType(list(ranged.schema.fields) + [T.StructField("_pid", T.IntegerType()), T.StructField("_local", T.LongType())])
-
-    def number(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        seen = 0
-        for pdf in batches:
-            n = len(pdf)
-            pdf = pdf.assign(_pid=pid, _local=pd.RangeIndex(seen, seen + n))
-            seen += n
-            yield pdf
-
-    numbered = ranged.mapInPandas(number, out_schema).persist()
-    sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, ["_offset"])
-    result = numbered.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_local") + F.col("_offset"))
-    return result.drop("_pid", "_local", "_offset")
+    ranged = df.withColumn("_tie", F.xxhash64(*df.columns)).repartitionByRange(n_parts, *order_by, "_tie").sortWithinPartitions(*order_by, "_tie")
+    place = F.monotonically_increasing_id()  # partition in the upper bits, place in it in the lower 33
+    numbered = ranged.drop("_tie").withColumn("_place", place).checkpoint()
+    part, local = F.shiftright("_place", 33), F.col("_place").bitwiseAND((1 << 33) - 1)
+    numbered = numbered.select(*df.columns, part.alias("_pid"), local.alias("_local"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return numbered.join(F.broadcast(offsets), "_pid").select(*df.columns, (F.col("_local") + F.col("_offset")).alias(name))
 
 
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, position: str = "position") -> DataFrame:

@@ -13,13 +13,13 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators.relational import with_row_index
 from kestrel.operators.sampling import hash_uniform
 from kestrel.plans.ratings import ratings, latest_valid
 from kestrel.plans.visits import visits
 
 
 SEED = 42
-INT_MAX = 2**31 - 1
 
 
 def clean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,10 +34,11 @@ def _als(rank: int, iters: int, reg: float, implicit: bool = False, rating: str
 
 
 def _ids(df: DataFrame) -> DataFrame:
-    """ALS keys must be 32-bit; larger ids fail the job rather than wrap."""
-    u = F.when(F.col("user_id") <= INT_MAX, F.col("user_id").cast("int")).otherwise(F.raise_error(F.lit("user_id exceeds 32 bits")))
-    i = F.when(F.col("movie_id") <= INT_MAX, F.col("movie_id").cast("int")).otherwise(F.raise_error(F.lit("movie_id exceeds 32 bits")))
-    return df.withColumn("u", u).withColumn("i", i)
+    """Adds ``u`` and ``i``: users and movies numbered from 0 on, since the factorisation takes 32-bit keys only."""
+    for key, name in (("user_id", "u"), ("movie_id", "i")):
+        numbers = with_row_index(df.select(key).distinct(), [key], name)
+        df = df.join(numbers.select(key, F.col(name).cast("int").alias(name)), key)
+    return df.select("user_id", "movie_id", *[c for c in df.columns if c not in ("user_id", "movie_id")])
 
 
 def split_pairs(df: DataFrame, test_fraction: float = 0.2, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
@@ -98,17 +99,17 @@ def als_implicit_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _top_k(model, k: int) -> DataFrame:
-    recs = model.recommendForAllUsers(k)
-    return recs.select(F.col("u").cast("bigint").alias("user_id"), F.posexplode("recommendations").alias("p", "r")).select(
-        "user_id", (F.col("p") + 1).cast("int").alias("position"), F.col("r.i").cast("bigint").alias("movie_id"), F.col("r.rating").alias("score")
-    )
+def _top_k(model, rated: DataFrame, k: int) -> DataFrame:
+    """The model's best ``k`` movies for each user, under the ids of the ratings it was fitted on."""
+    best = model.recommendForAllUsers(k).select("u", F.posexplode("recommendations").alias("p", "r")).select("u", "p", "r.i", "r.rating")
+    users, movies = rated.select("u", "user_id").distinct(), rated.select("i", "movie_id").distinct()
+    return best.join(users, "u").join(movies, "i").select("user_id", (F.col("p") + 1).cast("int").alias("position"), "movie_id", F.col("rating").alias("score"))
 
 
 def movie_top10_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     clean = _ids(clean_ratings(spark, tables_dir))
     model = _als(10, 10, 0.01).fit(clean)
-    return _top_k(model, k)
+    return _top_k(model, clean, k)
 
 
 def recommendation_ranking_metrics(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -119,7 +120,7 @@ def recommendation_ranking_metrics(spark: SparkSession, tables_dir: str, k: int
     """
     clean = _ids(clean_ratings(spark, tables_dir)).withColumn("shifted", F.col("rating") - 2.5)
     model = _als(10, 10, 0.01, rating="shifted").fit(clean)
-    recs = _top_k(model, k).groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("position", "movie_id"))).alias("r"))
+    recs = _top_k(model, clean, k).groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("position", "movie_id"))).alias("r"))
     recs = recs.select("user_id", F.col("r.movie_id").alias("pred"))
     rel = clean.groupBy("user_id").agg(F.collect_set(F.when(F.col("shifted") > 0, F.col("movie_id"))).alias("rel"))
     j = rel.join(recs, "user_id", "left").withColumn("pred", F.coalesce("pred", F.array().cast("array<bigint>")))

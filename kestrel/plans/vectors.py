@@ -202,13 +202,6 @@ def gram_matrix(df: DataFrame, col: str = "x") -> np.ndarray:
     return total.reshape(d, d)
 
 
-def _row_matrix(df: DataFrame):
-    from pyspark.mllib.linalg import Vectors as MV
-    from pyspark.mllib.linalg.distributed import RowMatrix
-
-    return RowMatrix(df.select("x").rdd.map(lambda r: MV.dense(r.x)))
-
-
 def exact_column_cosines(df: DataFrame) -> np.ndarray:
     """Exact cosine of every column pair from the Gram matrix (NaN where a column is all zero)."""
     g = gram_matrix(df)
@@ -217,28 +210,14 @@ def exact_column_cosines(df: DataFrame) -> np.ndarray:
         return g / np.outer(norms, norms)
 
 
-def column_cosine_similarity(spark: SparkSession, tables_dir: str, threshold: float = 0.1, max_exact_dims: int = 1024) -> DataFrame:
-    """Cosine similarity of every pair of columns (i < j).
+def column_cosine_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact cosine similarity of every pair of columns (i < j), from the Gram matrix of all rows.
 
-    With up to ``max_exact_dims`` columns the d × d Gram matrix is one aggregate whose cost grows with the
-    rows but whose shuffle does not, so the values are exact.  Wider matrices use DIMSUM sampling
-    (``RowMatrix.columnSimilarities(threshold)``), which keeps pairs above ``threshold`` accurate while
-    sampling away the quadratic work; ``cosine_error`` measures an estimate against exact values.
+    The aggregate's cost grows with the rows; what moves is one matrix of the columns for each partition.
     """
-    pts = points(spark, tables_dir)
-    d = len(pts.select("x").first().x)
-    if d <= max_exact_dims:
-        c = exact_column_cosines(pts)
-        rows = [(i, j, float(c[i, j])) for i in range(d) for j in range(i + 1, d) if np.isfinite(c[i, j])]
-        return spark.createDataFrame(rows, "i int, j int, similarity double")
-    est = _row_matrix(pts).columnSimilarities(threshold).entries
-    return spark.createDataFrame(est.map(lambda e: (int(e.i), int(e.j), float(e.value))), "i int, j int, similarity double")
-
-
-def cosine_error(estimates: DataFrame, exact: np.ndarray) -> tuple[float, float]:
-    """Mean and largest absolute error of estimated column cosines."""
-    errs = [abs(r.similarity - exact[r.i, r.j]) for r in estimates.collect()]
-    return (float(np.mean(errs)) if errs else 0.0, float(max(errs)) if errs else 0.0)
+    cosines = exact_column_cosines(points(spark, tables_dir))
+    rows = [(i, j, float(c)) for (i, j), c in np.ndenumerate(cosines) if i < j and np.isfinite(c)]
+    return spark.createDataFrame(rows, "i int, j int, similarity double")
 
 
 def pca_model(spark: SparkSession, tables_dir: str, k: int = 3):
