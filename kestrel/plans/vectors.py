@@ -16,6 +16,7 @@ from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators import reports
 from kestrel.operators.vectors import clean_points, lloyd_kmeans, logistic_descent, nearest_centre
 from kestrel.sources.tables import read_table, spread
 
@@ -75,8 +76,10 @@ def bisecting_kmeans_embeddings(spark: SparkSession, tables_dir: str, k: int = 1
 
 
 def gaussian_mixture_embeddings(spark: SparkSession, tables_dir: str, k: int = 2) -> DataFrame:
+    """Membership probabilities in a Gaussian mixture; the components are kept as a report."""
     pts = points(spark, tables_dir)
     model = K.GaussianMixture(k=k, maxIter=100, seed=SEED, featuresCol="features").fit(pts)
+    reports.keep_report(spark, "gaussian_mixture", reports.mixture_report(model))
     return model.transform(pts).select(
         "vec_id", F.col("prediction").cast("int").alias("cluster"), vector_to_array("probability").alias("probability")
     )
@@ -100,39 +103,37 @@ def _predictions(model, df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def multinomial_logistic_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Softmax classifier; the fitted model's ``coefficientMatrix`` and ``interceptVector`` are its report."""
+    """Softmax classifier; coefficients and intercepts are kept as a report."""
     df = labelled(spark, tables_dir)
     lr = C.LogisticRegression(family="multinomial", regParam=0.3, elasticNetParam=0.8, maxIter=100, labelCol="y")
     model = lr.fit(df)
+    reports.keep_report(spark, "multinomial_logistic", reports.softmax_report(model))
     return model.transform(df).select("vec_id", "label", "prediction", vector_to_array("probability").alias("probability"))
 
 
-def holdout_accuracy(estimator, df: DataFrame, label: str, test_fraction: float = 0.3, seed: int = SEED) -> float:
-    """Accuracy on a seeded hold-out after fitting on the rest."""
-    train, test = df.randomSplit([1 - test_fraction, test_fraction], seed)
-    pred = estimator.fit(train).transform(test)
-    return pred.agg(F.avg((F.col("prediction") == F.col(label)).cast("double"))).first()[0]
-
-
 def tree_classifier(maxDepth: int = 5, maxBins: int = 32, impurity: str = "gini", label: str = "y"):
     return C.DecisionTreeClassifier(maxDepth=maxDepth, maxBins=maxBins, impurity=impurity, labelCol=label, seed=SEED)
 
 
 def tree_classifier_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Depth-5 Gini tree; ``model.toDebugString`` prints it and ``holdout_accuracy`` scores it."""
+    """Depth-5 Gini tree; its text and its accuracy on a hold-out are kept as a report."""
     df = labelled(spark, tables_dir)
-    return _predictions(tree_classifier().fit(df), df, ["vec_id", "label", "prediction"])
+    model = tree_classifier().fit(df)
+    reports.keep_report(spark, "tree_classifier", {"tree": model.toDebugString, "holdout_accuracy": reports.holdout_accuracy(tree_classifier(), df, "y", "vec_id", SEED)})
+    return _predictions(model, df, ["vec_id", "label", "prediction"])
 
 
 def forest_classifier_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = labelled(spark, tables_dir)
     rf = C.RandomForestClassifier(numTrees=10, maxDepth=5, featureSubsetStrategy="auto", seed=SEED, labelCol="y")
+    reports.keep_report(spark, "forest_classifier", {"holdout_accuracy": reports.holdout_accuracy(rf, df, "y", "vec_id", SEED)})
     return rf.fit(df).transform(df).select("vec_id", "label", "prediction", vector_to_array("probability").alias("probability"))
 
 
 def gbt_classifier_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = binary_target(labelled(spark, tables_dir))
     gbt = C.GBTClassifier(maxIter=10, maxDepth=5, lossType="logistic", seed=SEED, labelCol="t")
+    reports.keep_report(spark, "gbt_classifier", {"holdout_accuracy": reports.holdout_accuracy(gbt, df, "t", "vec_id", SEED)})
     return gbt.fit(df).transform(df).select("vec_id", "target", "prediction")
 
 
@@ -140,13 +141,16 @@ def mlp_classifier_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
     df = labelled(spark, tables_dir)
     dim = len(df.select("x").first().x)
     mlp = C.MultilayerPerceptronClassifier(layers=[dim, 32, 16, 10], maxIter=100, blockSize=128, seed=SEED, labelCol="y")
-    return mlp.fit(df).transform(df).select("vec_id", "label", "prediction")
+    out = mlp.fit(df).transform(df)
+    reports.keep_report(spark, "mlp_classifier", {"training_accuracy": reports.accuracy(out, "y")})
+    return out.select("vec_id", "label", "prediction")
 
 
 def linear_svm_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = binary_target(labelled(spark, tables_dir))
     svm = C.LinearSVC(regParam=0.01, maxIter=100, fitIntercept=True, labelCol="t")
     out = svm.fit(df).transform(df)
+    reports.keep_report(spark, "linear_svm", {"area_under_roc": reports.area_under_roc(out, "t")})
     margin = vector_to_array("rawPrediction")[1]
     return out.select("vec_id", "target", margin.alias("margin"), F.when(margin > 0, 1.0).otherwise(0.0).alias("prediction"))
 
@@ -155,6 +159,8 @@ def one_vs_rest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = labelled(spark, tables_dir)
     base = C.LogisticRegression(maxIter=100, tol=1e-6)
     ovr = C.OneVsRest(classifier=base, labelCol="y")
+    held = reports.holdout_accuracy(ovr, df, "y", "vec_id", SEED)
+    reports.keep_report(spark, "one_vs_rest", {"holdout_error": None if held is None else 1 - held})
     return ovr.fit(df).transform(df).select("vec_id", "label", "prediction")
 
 
