@@ -107,8 +107,6 @@ def matches(words: np.ndarray, counts: np.ndarray, windows: Windows) -> list[lis
         length = int(windows.lengths[w])
         for place in np.sort(places[first[w] : stop[w]]):
             doc = int(np.searchsorted(starts, place, side="right")) - 1
-            while counts[doc] == 0:
-                doc -= 1
             for item, position in windows.items[w]:
                 runs_of.setdefault((doc, item), {}).setdefault(int(place) - position, []).append([int(place - starts[doc]), length])
     for (doc, item), diagonals in runs_of.items():

@@ -2,8 +2,8 @@
 
 A word starts as its single symbols in a linked list.  A heap holds the adjacent pairs that the vocabulary can
 merge; the pair of lowest rank is merged until none is left.  Each merge removes one symbol, so the count is the
-number of initial symbols less the number of merges.  Short runs between white space are counted once per task and
-remembered.
+number of initial symbols less the number of merges.  Short runs between white space are counted once
+and remembered.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from kestrel.llm.rows import values
 from kestrel.sources.tables import read_table, spread
 
-#: Runs remembered by a task; the store is emptied when full.
+#: Runs remembered by a worker process; the store is emptied when full.
 REMEMBERED = 500_000
 RUNS = regex.compile(r"\S+")
 #: Letters that str.lower() treats otherwise than one by one: the sigma at a word's end, and two newer than its tables.
@@ -53,7 +53,7 @@ class WordVocabulary:
 
 
 class TokenCounter:
-    """Counts tokens of texts; one per task."""
+    """Counts tokens of texts; one per worker process, which keeps what it remembers from task to task."""
 
     def __init__(self, vocabulary: WordVocabulary):
         self.ranks, self.word_end = vocabulary.ranks, vocabulary.word_end
@@ -125,11 +125,11 @@ def token_count(spark: SparkSession, text: Column, vocabulary_file: str) -> Colu
     The broadcast is as large as the vocabulary, whatever the data.  Null and empty texts have no tokens.
     """
     with open(vocabulary_file, encoding="utf-8") as f:
-        shared = spark.sparkContext.broadcast(WordVocabulary(f.read()))
+        shared = spark.sparkContext.broadcast(TokenCounter(WordVocabulary(f.read())))
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(shared.value)
+        counter = shared.value
         for texts in batches:
             yield pa.array([counter.text(t) for t in values(texts)], pa.int64())
 
