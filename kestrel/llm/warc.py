@@ -125,7 +125,8 @@ def write_bundles(records: DataFrame, folder: str, date: datetime | None = None)
     """Writes (record_id, uri, payload, refers_to) as bundles into ``folder``, and their index as its table ``index``.
 
     A bundle's name is new in every attempt and its records enter the index only if the attempt succeeds, so repeated
-    tasks do no harm.  ``folder`` must be reachable from all executors.  Null payloads are stored as empty ones.
+    tasks do no harm.  ``folder`` is a URI or absolute path that all executors reach and pyarrow's file systems open; for
+    HDFS that takes libhdfs on the executors.  Null payloads are stored as empty ones.
     """
     stamp = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
 
