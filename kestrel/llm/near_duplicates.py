@@ -4,10 +4,11 @@ Every distinct run of five words has a weight, 1 + log(count), and sends arrival
 to the components of its text's signature; each component keeps the earliest.  A run stops when its next arrival
 would be later than all that are kept.  Two texts agree in a component with their probability Jaccard similarity.
 
-Texts with the same runs count as one.  The others meet in buckets of four equal components.  Buckets are laid out
-in sorted order over all tasks, and each text is paired with its bucket's first and its two predecessors only, so
-a large bucket costs as much for each text as a small one; members of a group meet in many buckets.  Pairs are
-kept if the exact Jaccard similarity of their runs is high enough, and linked texts form a group.
+Texts with the same runs count as one.  The others meet in buckets of four equal components.  Each text is first
+compared with the first one of its buckets, which links most texts of a group.  Where a bucket's texts are still in
+several groups, as texts made from one template are, they are compared by their rarest runs: similar texts of two
+groups must share one of those, and texts that have only the template in common don't.  Pairs are kept if the exact
+Jaccard similarity of their runs is high enough, and linked texts form a group.
 """
 
 from __future__ import annotations
@@ -129,31 +130,38 @@ def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
-def bucket_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs each row of a sorted run of buckets with the bucket's first row and its two predecessors."""
-    carried = pd.DataFrame({"bucket": pd.Series(dtype="int64"), "node": pd.Series(dtype=object), "head": pd.Series(dtype=object)})
-    for batch in batches:
-        known = len(carried)
-        rows = pd.concat([carried, batch], ignore_index=True)
-        bucket, node = rows["bucket"].to_numpy(), rows["node"].to_numpy(dtype=object)
-        new = np.ones(len(rows), dtype=bool)
-        new[1:] = bucket[1:] != bucket[:-1]
-        first = np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))
-        head = node[first]
-        if known:
-            same = bucket == bucket[0]
-            head[same] = carried["head"].iloc[0]
-            if known == 2 and bucket[1] != bucket[0]:
-                head[bucket == bucket[1]] = carried["head"].iloc[1]
-        at = np.arange(known, len(rows))
-        pairs = [pd.DataFrame({"a": node[at], "b": head[at], "to_head": True})]
-        for back in (1, 2):
-            near = at[at >= back]
-            near = near[bucket[near] == bucket[near - back]]
-            pairs.append(pd.DataFrame({"a": node[near], "b": node[near - back], "to_head": False}))
-        out = pd.concat(pairs, ignore_index=True)
-        yield out[out["a"] != out["b"]]
-        carried = pd.DataFrame({"bucket": bucket[-2:], "node": node[-2:], "head": head[-2:]})
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def run_hashes(sets: pa.Array) -> pa.Array:
+    """Shingle sets as lists of numbers."""
+    return pa.array([np.frombuffer(s, np.int32) for s in values(sets)], pa.list_(pa.int32()))
+
+
+def pairs_between_groups(texts: DataFrame, threshold: float) -> DataFrame:
+    """(a, b): among ``texts`` (node, group, runs) all pairs of different groups that can reach the threshold.
+
+    With the runs of each text in one common order, the first run that two texts share lies so near the start of
+    both that enough runs follow it.  Runs that only one group holds come first, then the others from rare to
+    frequent, so few texts meet.
+    """
+    held = texts.select("node", F.xxhash64("group").alias("group"), (F.length("runs") / 4).cast("int").alias("n"), F.explode(run_hashes("runs")).alias("run"))
+    by_group = held.groupBy("run", "group").agg(F.count(F.lit(1)).alias("times"))
+    most = F.max(F.struct("times", "group"))["group"]
+    shared = by_group.groupBy("run").agg(F.sum("times").alias("times"), most.alias("most"), F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups").checkpoint()
+    # a little off for rounding; the pairs are compared exactly later
+    longest = lambda share: F.col("n") - F.ceil(F.col("n") * share - 1e-6) + 1
+    ordered = held.join(shared, "run").groupBy("node", "group", "n").agg(F.sort_array(F.collect_list(F.struct("times", "run", "most"))).alias("runs"))
+    early = (
+        ordered.select("node", "group", "n", (F.col("n") - F.size("runs") + 1).alias("begin"), F.posexplode("runs").alias("place", "r"))
+        .withColumn("place", F.col("begin") + F.col("place")).where(F.col("place") <= longest(threshold))
+        .select("node", "group", "n", "place", "r.run", (F.col("group") == F.col("r.most")).alias("main")).checkpoint()
+    )
+    # the texts of a run's largest group only meet those of other groups
+    meets = F.explode(F.when(F.col("main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))
+    overlap = 2 * threshold / (1 + threshold)
+    small = early.where(F.col("place") <= longest(overlap)).select("run", meets.alias("main"), *[F.col(c).alias(f"{c}_a") for c in ("node", "group", "n", "place")])
+    follow = F.least(F.col("n_a") - F.col("place_a"), F.col("n") - F.col("place")) + 1
+    possible = (F.col("group") != F.col("group_a")) & (F.col("n_a") <= F.col("n")) & (follow >= overlap / 2 * (F.col("n_a") + F.col("n")) - 1e-6)
+    return small.join(early, ["run", "main"]).where(possible).select(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b")).distinct()
 
 
 def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -184,23 +192,32 @@ def duplicate_groups(docs: DataFrame, document_id: str = "doc_id", text: str = "
 
     nodes = signed.where(F.col("bands").isNotNull()).groupBy("node").agg(F.min("bands").alias("bands"), F.min("key").alias("key"))
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
-    laid_out = buckets.repartitionByRange("bucket", "node").sortWithinPartitions("bucket", "node")
-    pairs = laid_out.mapInPandas(bucket_pairs, "a binary, b binary, to_head boolean").groupBy("a", "b").agg(F.max("to_head").alias("to_head")).checkpoint()
+    # from its checkpoint this joins by a plain exchange, so that a large bucket's rows can be split over tasks
+    heads = buckets.groupBy("bucket").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("members")).where("members > 1").checkpoint()
+    met = buckets.join(heads, "bucket").checkpoint()
+    pairs = met.where("node != head").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = nodes.select("node", "key").join(ends, "node")
+    wanted = nodes.select("node", "key").join(met.select("node").distinct(), "node")
     sets = rows.select("key", "text").join(wanted, "key").dropDuplicates(["node"]).select("node", shingle_set("text").alias("runs")).withColumn("n", F.length("runs")).checkpoint()
 
-    # most texts of a group share its head; what that leaves apart is compared pair by pair
-    heads = pairs.where("to_head").groupBy("a").agg(F.min("b").alias("b"))
-    links = similar(heads, sets, threshold).checkpoint()
+    # most texts of a group share a head; the other heads are compared where that leaves groups apart
+    nearest = pairs.groupBy("a").agg(F.min("b").alias("b"))
+    links = similar(nearest, sets, threshold).checkpoint()
     stars = component_stars(links)
     a, b = stars.toDF("a", "group_a"), stars.toDF("b", "group_b")
     apart = (
-        pairs.join(heads, ["a", "b"], "left_anti").join(a, "a", "left").join(b, "b", "left")
+        pairs.join(nearest, ["a", "b"], "left_anti").join(a, "a", "left").join(b, "b", "left")
         .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
     )
-    stars = component_stars(links.unionByName(similar(apart, sets, threshold)))
+    links = links.unionByName(similar(apart, sets, threshold)).checkpoint()
+    stars = component_stars(links)
+
+    # in a bucket of two, the pair has been compared
+    placed = met.where("members > 2").join(stars.toDF("node", "group"), "node", "left").select("bucket", "node", F.coalesce("group", "node").alias("group"))
+    several = placed.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("greatest")).where("least != greatest").select("bucket")
+    divided = placed.join(several, "bucket").select("node", "group").distinct().join(sets, "node").select("node", "group", "runs").checkpoint()
+    if not divided.isEmpty():
+        stars = component_stars(links.unionByName(similar(pairs_between_groups(divided, threshold), sets, threshold)))
 
     grouped = signed.select("key", "id", "node").join(stars.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     # from its checkpoint this joins by a plain exchange, so that a large group's rows can be split over tasks

@@ -33,6 +33,22 @@ def test_built_groups_equal_plain_comparison(spark):
     assert classes(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)) == duplicate_classes(rows)
 
 
+def test_pairs_inside_a_template_family(spark):
+    """All texts share a template, but only the two of each pair are near copies."""
+    rng = random.Random(3)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    template, docs = text(175), []
+    for _ in range(150):
+        own = text(12)
+        docs += [" ".join(template + own + text(17)) for _ in range(2)]
+    docs += [" ".join(template + text(29)) for _ in range(150)]
+    rng.shuffle(docs)
+    rows = list(enumerate(docs))
+    expected = duplicate_classes(rows)
+    assert len(set(expected.values())) == 300
+    assert classes(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)) == expected
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_tables_equal_plain_comparison(spark, data_root, folder):
     docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")
