@@ -46,15 +46,42 @@ NEVER = {
     "newsletter", "notice", "popup", "promo", "related", "replies", "select", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
     "subscribe", "toolbar", "widget",
 }
+#: Elements around the whole text, whose class tells what else the page has, as in ``has-sidebar``.
+WHOLE = {"html", "body", "main"}
 #: Elements that never hold article text unless they are part of a marked one.
 OUTSIDE = {"header", "head"}
 
 
+def wide_elements(page: str) -> set[int]:
+    """Where those elements begin that hold most of the page's words."""
+    around: list[tuple[str, int, int]] = []
+    words, wide = 0, []
+    for token in TOKENS.finditer(page):
+        if token["text"] is not None:
+            words += len(token["text"].split())
+        elif token["name"] and not token["raw"]:
+            name = token["name"].lower()
+            closed = len(around)
+            if token["close"]:
+                closed = next((d for d in range(len(around) - 1, -1, -1) if around[d][0] == name), closed)
+            elif name == "p" and around and around[-1][0] == "p":
+                closed -= 1
+            wide += [(begin, words - before) for _, begin, before in around[closed:]]
+            del around[closed:]
+            if not token["close"] and name not in VOID and not token["attributes"].endswith("/"):
+                around.append((name, token.start(), words))
+    wide += [(begin, words - before) for _, begin, before in around]
+    return {begin for begin, held in wide if 2 * held > words}
+
+
 def chunks(page: str) -> Iterator[tuple[str | None, int, frozenset[str], bool]]:
     """(text, tags, features, separate) in page order: texts with the features of the elements around them.
 
     ``tags`` counts the tags since the text before, ``separate`` tells whether one of them separates words.
+    Words of NEVER don't count where they only describe what is around or beside the text: on the page's outer
+    elements, and as part of a longer name, such as ``comments-open``, on articles and elements with most of the words.
     """
+    wide = None
     around: list[tuple[str, frozenset[str]]] = []
     none: frozenset[str] = frozenset()
     tags, separate = 0, True
@@ -77,7 +104,15 @@ def chunks(page: str) -> Iterator[tuple[str | None, int, frozenset[str], bool]]:
             elif name not in VOID and not token["attributes"].endswith("/"):
                 if name == "p" and around and around[-1][0] == "p":
                     around.pop()
-                labels = [part for value in LABEL.findall(token["attributes"]) for part in NAME_PARTS.findall(value.lower())] if "=" in token["attributes"] else []
+                names = [NAME_PARTS.findall(n) for value in LABEL.findall(token["attributes"]) for n in value.lower().split()] if "=" in token["attributes"] else []
+                labels = [part for parts in names for part in parts]
+                if not NEVER.isdisjoint(labels):
+                    if wide is None:
+                        wide = wide_elements(page)
+                    most = token.start() in wide
+                    single = name not in WHOLE and not (name == "article" and most)
+                    longer = single and name != "article" and not most
+                    labels = [part for parts in names for part in parts if part not in NEVER or (longer if len(parts) > 1 else single)]
                 around.append((name, (around[-1][1] if around else none) | {name, *("." + part for part in labels)}))
     yield None, tags, none, True
 

@@ -25,6 +25,20 @@ def test_page_of_another_layout(weights):
     assert html_text.main_text(PAGE, weights) == TEXT
 
 
+@pytest.mark.parametrize("before, after", [
+    ('<body class="has-sidebar">', "</body>"), ('<article class="post comments-open">', "</article>"), ('<div id="page" class="no-sidebar wide"><div>', "</div></div>"),
+    ('<html class="cookie"><main id="social">', "</main></html>"), ('<article class="post social">', "</article>"),
+])
+def test_wrappers_named_after_other_parts(weights, before, after):
+    page = before + "<p>The text of this page has quite a few words.</p><div class='sidebar'>Other things</div><div class='share-links'>Send it</div>" + after
+    assert html_text.main_text(page, weights) == "The text of this page has quite a few words."
+
+
+def test_long_comments_stay_out(weights):
+    page = "<body><p>A short text.</p><section id='comments'>" + "<p>A reader says a lot.</p>" * 20 + "</section></body>"
+    assert html_text.main_text(page, weights) == "A short text."
+
+
 def test_without_labelled_pages(spark):
     untaught = html_text.learn_weights(spark.createDataFrame([("<p>a</p>",), (None,)], "page string"), "page")
     assert html_text.main_text(PAGE, untaught) == TEXT
