@@ -1,6 +1,6 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
-A string of LENGTH bytes repeats if it starts anywhere else as well, in the same document or another.  Every start is
+A string of a given length repeats if it starts anywhere else as well, in the same document or another.  Every start is
 handled at its anchor, the 64-byte gram with the smallest hash inside the string: equal strings have
 equal anchors at equal places.  Only anchors that occur twice can belong to repeats, so most text is set aside after
 its anchors are counted.  What remains are pieces of text, aligned at their common anchor.
@@ -8,7 +8,7 @@ its anchors are counted.  What remains are pieces of text, aligned at their comm
 The pieces of an anchor are shards of one Burrows-Wheeler transform and are merged without sorting their suffixes.
 The interleave, the order in which the shards' suffixes take turns, is refined from right to left: each round takes
 the next symbol to the left from every shard in the order so far and deals the shards out by it, keeping their order
-within a symbol.  The common prefix of neighbours follows from the round before.  Where it reaches LENGTH, neighbours
+within a symbol.  The common prefix of neighbours follows from the round before.  Where it reaches that length, neighbours
 share a string, which makes it a repeated interval.
 
 Anchors with very many pieces are divided: strings that start within a shorter range around the anchor have more text
@@ -18,6 +18,7 @@ in common, and only pieces that agree in it stay together, until the groups are
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -32,10 +33,9 @@ from kestrel.llm.words import BASE, mix, powers
 from kestrel.session import shared_dir
 from kestrel.sources.tables import read_table, spread
 
+#: Bytes of the shortest string that is removed, unless told otherwise; at least GRAM.
 LENGTH = 400
 GRAM = 64
-#: Starts of grams in a string, less one.
-REACH = LENGTH - GRAM
 #: Bytes scanned at once, unless one text is longer.
 BLOCK = 1 << 19
 #: Pieces of one anchor that are merged without dividing them first.
@@ -45,9 +45,10 @@ MERGED = 20_000
 
 
 class AnchorFinder:
-    """Finds the anchor of every string of LENGTH bytes; one per task."""
+    """Finds the anchor of every string of ``length`` bytes; one per task."""
 
-    def __init__(self):
+    def __init__(self, length: int):
+        self.length = length
         self.up = self.down = np.ones(1, dtype=np.uint64)
 
     def sums(self, data: np.ndarray) -> np.ndarray:
@@ -67,21 +68,21 @@ class AnchorFinder:
         lengths = np.array([len(t) for t in texts], dtype=np.int64)
         begins = np.cumsum(lengths) - lengths
         data = np.frombuffer(joined, dtype=np.uint8)
-        if len(data) >= LENGTH:
+        if len(data) >= self.length:
             sums = self.sums(data)
             n = len(data) - GRAM + 1
             grams = self.hashes(sums, np.arange(n), np.arange(GRAM, len(data) + 1))
             place = np.arange(n, dtype=np.uint64)
             low = np.uint64((1 << 32) - 1)
-            anchors = smallest_ahead((grams & ~low) | place, REACH + 1) & low
+            anchors = smallest_ahead((grams & ~low) | place, self.length - GRAM + 1) & low
             change = np.ones(len(anchors), dtype=bool)
             change[1:] = anchors[1:] != anchors[:-1]
-            inside = begins[lengths >= LENGTH]
+            inside = begins[lengths >= self.length]
             change[inside] = True  # strings don't cross from one text to the next
             first = np.flatnonzero(change)
             last = np.append(first[1:], len(anchors)) - 1
             owner = np.searchsorted(begins, first, side="right") - 1
-            last = np.minimum(last, begins[owner] + lengths[owner] - LENGTH)
+            last = np.minimum(last, begins[owner] + lengths[owner] - self.length)
             own = last >= first
             at = anchors[first[own]].astype(np.int64)
             columns = {"text": owner[own], "at": at, "first": first[own], "last": last[own], "anchor": grams[at].view(np.int64)}
@@ -99,15 +100,15 @@ def smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(to_right[:n], from_left[width - 1 : width - 1 + n])
 
 
-def segments(texts) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+def segments(texts, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
     """(rows, offsets, segments) in blocks of about BLOCK bytes; longer texts are cut so that every string lies in one."""
     owners, offsets, held, size = [], [], [], 0
     for i, text in enumerate(texts):
         text = bytes(text or b"")
-        for offset in range(0, max(1, len(text) - LENGTH + 1), BLOCK):
+        for offset in range(0, max(1, len(text) - length + 1), BLOCK):
             owners.append(i)
             offsets.append(offset)
-            held.append(text[offset : offset + BLOCK + LENGTH - 1])
+            held.append(text[offset : offset + BLOCK + length - 1])
             size += len(held[-1])
             if size >= BLOCK:
                 yield np.array(owners), np.array(offsets), held
@@ -116,20 +117,24 @@ def segments(texts) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
         yield np.array(owners), np.array(offsets), held
 
 
-@F.arrow_udf(T.ArrayType(T.StructType().add("anchor", T.LongType()).add("times", T.LongType())))
-def anchor_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def anchor_counts(texts: Column, length: int) -> Column:
     """The anchors of each text and how often they occur in it."""
-    finder = AnchorFinder()
-    for texts in batches:
-        found = [[] for _ in range(len(texts))]
-        for owners, _, block in segments(values(texts)):
-            rows = finder.pieces(block)[1]
-            for owner, part in zip(owners, np.split(rows["anchor"].to_numpy(dtype=np.int64), np.searchsorted(rows["text"], np.arange(1, len(block))))):
-                found[owner].append(part)
-        counted = [np.unique(np.concatenate(parts or [np.zeros(0, np.int64)]), return_counts=True) for parts in found]
-        anchors, times = (np.concatenate([c[i] for c in counted]).astype(np.int64) for i in (0, 1))
-        offsets = np.cumsum([0, *(len(c[0]) for c in counted)])
-        yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays([pa.array(anchors), pa.array(times)], ["anchor", "times"]))
+
+    @F.arrow_udf(T.ArrayType(T.StructType().add("anchor", T.LongType()).add("times", T.LongType())))
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        finder = AnchorFinder(length)
+        for texts in batches:
+            found = [[] for _ in range(len(texts))]
+            for owners, _, block in segments(values(texts), length):
+                rows = finder.pieces(block)[1]
+                for owner, part in zip(owners, np.split(rows["anchor"].to_numpy(dtype=np.int64), np.searchsorted(rows["text"], np.arange(1, len(block))))):
+                    found[owner].append(part)
+            counted = [np.unique(np.concatenate(parts or [np.zeros(0, np.int64)]), return_counts=True) for parts in found]
+            anchors, times = (np.concatenate([c[i] for c in counted]).astype(np.int64) for i in (0, 1))
+            offsets = np.cumsum([0, *(len(c[0]) for c in counted)])
+            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays([pa.array(anchors), pa.array(times)], ["anchor", "times"]))
+
+    return count(texts)
 
 
 PIECES = pa.schema({
@@ -137,17 +142,17 @@ PIECES = pa.schema({
 })
 
 
-def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def cut_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The pieces of texts (key, bytes, anchors) at the given anchors, grouped by anchor.
 
     ``strings`` strings start from ``at`` on, the first of them ``before`` bytes ahead of the anchor.  Of equal pieces
     in a block only one carries its bytes; all of them are marked ``twice``, since their strings repeat.
     """
-    finder = AnchorFinder()
+    finder = AnchorFinder(length)
     salted = lambda anchors, texts: mix(anchors.astype(np.int64).view(np.uint64) ^ (texts.astype(np.uint64) * np.uint64(BASE)))
     for batch in batches:
         keys, anchors = (batch[c].to_numpy(zero_copy_only=False) for c in ("key", "anchors"))
-        for owners, offsets, block in segments(values(batch["bytes"])):
+        for owners, offsets, block in segments(values(batch["bytes"]), length):
             joined, rows = finder.pieces(block)
             begins = np.cumsum([0] + [len(t) for t in block])
             wanted = [np.asarray(anchors[i]) for i in owners]
@@ -158,7 +163,7 @@ def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first, last, text = (rows[c].to_numpy() for c in ("first", "last", "text"))
             sums = finder.sums(np.frombuffer(joined, dtype=np.uint8))
             before = rows["at"].to_numpy() - first
-            same = finder.hashes(sums, first, last + LENGTH) ^ mix(before.astype(np.uint64) * np.uint64(1 << 20) + (last - first).astype(np.uint64))
+            same = finder.hashes(sums, first, last + length) ^ mix(before.astype(np.uint64) * np.uint64(1 << 20) + (last - first).astype(np.uint64))
             _, one, which, times = np.unique(same, return_index=True, return_inverse=True, return_counts=True)
             carries = np.zeros(len(rows), dtype=bool)
             carries[one] = True
@@ -168,11 +173,11 @@ def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
             for some in range(0, len(rows), MERGED):
                 part = slice(some, some + MERGED)
-                rows = whole.iloc[part].assign(piece=[joined[a : b + LENGTH] if c else None for a, b, c in zip(first[part], last[part], carries[part])])
+                rows = whole.iloc[part].assign(piece=[joined[a : b + length] if c else None for a, b, c in zip(first[part], last[part], carries[part])])
                 yield pa.RecordBatch.from_pandas(rows, PIECES, preserve_index=False)
 
 
-def merge_transforms(groups: np.ndarray, pieces: list[bytes], before: np.ndarray, strings: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def merge_transforms(groups: np.ndarray, pieces: list[bytes], before: np.ndarray, strings: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
     """(offset, pieces): pieces whose string starting ``offset`` bytes ahead of the anchor is in another piece of the group.
 
     ``groups`` numbers the pieces' groups in ascending order.  The interleave of all groups is refined at once.
@@ -199,7 +204,7 @@ def merge_transforms(groups: np.ndarray, pieces: list[bytes], before: np.ndarray
             refined[pairs] = np.minimum.reduceat(common, bounds)[::2] + 1
         order, common = order[to], refined
         if column <= 0:
-            shared = common[:-1] >= LENGTH
+            shared = common[:-1] >= length
             shared[:-1] |= shared[1:]
             found = order[shared]
             found = found[(-column <= before[found]) & (-column > before[found] - strings[found])]
@@ -207,7 +212,7 @@ def merge_transforms(groups: np.ndarray, pieces: list[bytes], before: np.ndarray
                 yield -column, found
 
 
-def repeated_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def repeated_starts(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     """(key, at, stop) of runs of starts whose strings repeat, from pieces that come sorted by group."""
 
     def merged(rows: pd.DataFrame) -> pd.DataFrame:
@@ -216,7 +221,7 @@ def repeated_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if len(rows):
             groups = (rows["group"] != rows["group"].shift()).cumsum().to_numpy()
             before, at = rows["before"].to_numpy(dtype=np.int64), rows["at"].to_numpy(dtype=np.int64)
-            found = [(np.full(len(who), offset), who) for offset, who in merge_transforms(groups, rows["piece"].tolist(), before, rows["strings"].to_numpy())]
+            found = [(np.full(len(who), offset), who) for offset, who in merge_transforms(groups, rows["piece"].tolist(), before, rows["strings"].to_numpy(), length)]
         if not found:
             return pd.DataFrame({"key": pd.Series(dtype=object), "at": pd.Series(dtype="int32"), "stop": pd.Series(dtype="int32")})
         offsets, who = (np.concatenate(x) for x in zip(*found))
@@ -244,12 +249,12 @@ def repeated_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield merged(pd.concat(held, ignore_index=True))
 
 
-def merge_groups(pieces: DataFrame) -> DataFrame:
+def merge_groups(pieces: DataFrame, length: int) -> DataFrame:
     """Runs (key, at, stop) of repeated starts in groups of bounded size."""
-    return pieces.repartition("group").sortWithinPartitions("group").mapInPandas(repeated_starts, "key binary, at int, stop int")
+    return pieces.repartition("group").sortWithinPartitions("group").mapInPandas(partial(repeated_starts, length=length), "key binary, at int, stop int")
 
 
-def merge_large_groups(pieces: DataFrame) -> DataFrame:
+def merge_large_groups(pieces: DataFrame, length: int) -> DataFrame:
     """As ``merge_groups``, for groups of any size.
 
     A group of more than GROUP pieces is divided by the half of the range in which strings start, and by the text
@@ -257,23 +262,23 @@ def merge_large_groups(pieces: DataFrame) -> DataFrame:
     group that is still large consists of equal strings.
     """
     columns = pieces.columns
-    rest = pieces.withColumns({"low": F.lit(0), "high": F.lit(REACH)}).checkpoint()
+    rest = pieces.withColumns({"low": F.lit(0), "high": F.lit(length - GRAM)}).checkpoint()
     found = rest.where("twice").select("key", "at", (F.col("at") + F.col("strings")).alias("stop"))
     rest = rest.withColumn("twice", F.lit(False)).where(F.col("piece").isNotNull())
     while True:
         members = rest.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
         sized = rest.join(members, "group")
-        found = found.unionByName(merge_groups(sized.where(f"members <= {GROUP}").select(*columns)))
+        found = found.unionByName(merge_groups(sized.where(f"members <= {GROUP}").select(*columns), length))
         large = sized.where(f"members > {GROUP}")
         found = found.unionByName(large.where("low = high").select("key", "at", (F.col("at") + 1).alias("stop")))
         middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
         halves = F.array(F.struct(F.col("low").alias("l"), middle.alias("h")), F.struct((middle + 1).alias("l"), F.col("high").alias("h")))
         half = large.where("low < high").select(*columns, F.inline(halves))
         first, last = F.least("before", "h"), F.greatest(F.col("before") - F.col("strings") + 1, "l")
-        shared = F.substring("piece", F.col("before") - F.col("l") + 1, F.col("l") - F.col("h") + LENGTH)
+        shared = F.substring("piece", F.col("before") - F.col("l") + 1, F.col("l") - F.col("h") + length)
         rest = half.where(first >= last).select(
             "key", (F.col("at") + F.col("before") - first).alias("at"), F.xxhash64("group", "l", shared).alias("group"), first.alias("before"),
-            (first - last + 1).alias("strings"), "twice", F.substring("piece", F.col("before") - first + 1, first - last + LENGTH).alias("piece"),
+            (first - last + 1).alias("strings"), "twice", F.substring("piece", F.col("before") - first + 1, first - last + length).alias("piece"),
             F.col("l").alias("low"), F.col("h").alias("high"),
         ).checkpoint()
         if rest.isEmpty():
@@ -285,23 +290,26 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
 
-@F.pandas_udf(T.StructType().add("kept", T.BinaryType()).add("n_removed", T.LongType()).add("n_spans", T.LongType()))
-def without_covered(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
-    """Each text without the bytes of strings that start in the given runs."""
-    out = []
-    for text, found in zip(texts, runs):
-        kept, end, removed, spans = [], 0, 0, 0
-        for run in sorted(found, key=lambda r: r["at"]):
-            at, stop = run["at"], run["stop"] + LENGTH - 1
-            if at > end or not spans:
-                kept.append(text[end:at])
-                spans += 1
-                removed += stop - at
-            else:
-                removed += max(0, stop - end)
-            end = max(end, stop)
-        out.append((b"".join([*kept, text[end:]]), removed, spans))
-    return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
+def without_covered(texts: Column, runs: Column, length: int, least_words: int) -> Column:
+    """Each text without the bytes of strings that start in the given runs; stretches of fewer words stay."""
+
+    @F.pandas_udf(T.StructType().add("kept", T.BinaryType()).add("n_removed", T.LongType()).add("n_spans", T.LongType()))
+    def cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
+        out = []
+        for text, found in zip(texts, runs):
+            spans = []
+            for run in sorted(found, key=lambda r: r["at"]):
+                at, stop = run["at"], run["stop"] + length - 1
+                if spans and at <= spans[-1][1]:
+                    spans[-1][1] = max(spans[-1][1], stop)
+                else:
+                    spans.append([at, stop])
+            spans = [(at, stop) for at, stop in spans if not least_words or len(text[at:stop].split()) >= least_words]
+            kept = [text[end:at] for end, at in zip([0, *(stop for _, stop in spans)], [*(at for at, _ in spans), len(text)])]
+            out.append((b"".join(kept), sum(stop - at for at, stop in spans), len(spans)))
+        return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
+
+    return cut(texts, runs)
 
 
 @F.pandas_udf(T.StringType())
@@ -310,40 +318,41 @@ def readable(texts: pd.Series) -> pd.Series:
     return pd.Series([None if t is None else bytes(t).decode("utf-8", "ignore") for t in texts], dtype=object)
 
 
-def shortened_texts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(key, kept, n_removed, n_spans) for every different text that holds a repeated string of LENGTH bytes.
+def shortened_texts(docs: DataFrame, text: str = "text", length: int = LENGTH, least_words: int = 0) -> DataFrame:
+    """(key, kept, n_removed, n_spans) for every different text that holds a repeated string of ``length`` bytes.
 
     ``key`` is ``text_key`` of the text, ``kept`` the bytes left of its UTF-8 form, ``n_spans`` the number of removed
     stretches.  Strings are judged on the texts as given.  A text that occurs twice repeats as a whole, and takes
-    part once in the comparison with others.  Texts shorter than LENGTH bytes lose nothing.
+    part once in the comparison with others.  Texts shorter than ``length`` bytes lose nothing, and a repeated stretch
+    of fewer than ``least_words`` words stays.
     """
     shared_dir(docs.sparkSession)
-    long = docs.where(F.octet_length(text) >= LENGTH).select(text_key(F.col(text)).alias("key"), F.col(text).cast("binary").alias("bytes"))
+    long = docs.where(F.octet_length(text) >= length).select(text_key(F.col(text)).alias("key"), F.col(text).cast("binary").alias("bytes"))
     texts = long.groupBy("key").agg(F.first("bytes").alias("bytes"), F.count(F.lit(1)).alias("copies"))
-    anchors = long.select("key", anchor_counts("bytes").alias("anchors")).dropDuplicates(["key"]).select("key", F.inline("anchors")).checkpoint()
+    anchors = long.select("key", anchor_counts(F.col("bytes"), length).alias("anchors")).dropDuplicates(["key"]).select("key", F.inline("anchors")).checkpoint()
     # from its checkpoint this joins by a plain exchange, so that a frequent anchor's rows can be split over tasks
     members = anchors.groupBy("anchor").agg(F.sum("times").alias("members")).where("members > 1").checkpoint()
     listed = anchors.join(members, "anchor").groupBy("key").agg(
         F.collect_set(F.when(F.col("members") <= GROUP, F.col("anchor"))).alias("few"), F.collect_set(F.when(F.col("members") > GROUP, F.col("anchor"))).alias("many")
     )
     held = texts.join(listed, "key", "left").where((F.col("copies") > 1) | F.col("few").isNotNull()).checkpoint()
-    cut = lambda anchors: held.where(F.size(anchors) > 0).select("key", "bytes", F.col(anchors).alias("anchors")).mapInArrow(cut_pieces, from_arrow_schema(PIECES))
-    found = merge_groups(cut("few"))
+    cut = lambda anchors: held.where(F.size(anchors) > 0).select("key", "bytes", F.col(anchors).alias("anchors")).mapInArrow(partial(cut_pieces, length=length), from_arrow_schema(PIECES))
+    found = merge_groups(cut("few"), length)
     if not held.where(F.size("many") > 0).isEmpty():
-        found = found.unionByName(merge_large_groups(cut("many")))
-    whole = F.array(F.struct(F.lit(0).alias("at"), (F.length("bytes") - LENGTH + 1).alias("stop")))
+        found = found.unionByName(merge_large_groups(cut("many"), length))
+    whole = F.array(F.struct(F.lit(0).alias("at"), (F.length("bytes") - length + 1).alias("stop")))
     runs = found.groupBy("key").agg(F.collect_list(F.struct("at", "stop")).alias("runs"))
     covered = held.select("key", "bytes", "copies").join(runs, "key", "left").withColumn("runs", F.when(F.col("copies") > 1, whole).otherwise(F.col("runs")))
-    return covered.where(F.col("runs").isNotNull()).select("key", without_covered("bytes", "runs").alias("r")).select("key", "r.*")
+    return covered.where(F.col("runs").isNotNull()).select("key", without_covered(F.col("bytes"), F.col("runs"), length, least_words).alias("r")).select("key", "r.*")
 
 
-def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with the repeated strings of LENGTH bytes removed from the texts; all rows stay.
+def without_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, least_words: int = 0) -> DataFrame:
+    """``docs`` with the repeated strings of ``length`` bytes removed from the texts; all rows stay.
 
     Where a removed stretch ends within a character, what is left of the character goes too.  Null stays null.
     """
     packed = pack(docs, text=F.col(text), key=text_key(F.col(text)))
-    joined = packed.join(shortened_texts(docs, text), "key", "left")
+    joined = packed.join(shortened_texts(docs, text, length, least_words), "key", "left")
     left = F.when(F.col("kept").isNull(), F.col("text")).otherwise(readable("kept"))
     return unpack(joined, docs.columns, **{text: left}).select(*docs.columns)
 
