@@ -80,9 +80,10 @@ def house_price_tree_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def isotonic_price_by_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-decreasing least-squares fit of price on size, one row per distinct size."""
-    h = read_table(spark, tables_dir, "houses").select(F.col("size").cast("double").alias("features"), F.col("price").alias("label"), "size")
-    model = R.IsotonicRegression(isotonic=True, featuresCol="features").fit(h)
-    sizes = h.select("size", "features").distinct()
+    # the estimator merges its parts on the driver, so it gets one weighted row for each size
+    h = read_table(spark, tables_dir, "houses").groupBy("size").agg(F.avg("price").cast("double").alias("label"), F.count("price").cast("double").alias("weight"))
+    sizes = h.withColumn("features", F.col("size").cast("double"))
+    model = R.IsotonicRegression(isotonic=True, featuresCol="features", weightCol="weight").fit(sizes)
     return model.transform(sizes).select("size", F.col("prediction").alias("fitted"))
 
 

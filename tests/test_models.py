@@ -59,6 +59,14 @@ def test_isotonic_against_pava(spark, sf):
         assert r.fitted == pytest.approx(want[float(r.size)], rel=1e-9)
 
 
+def test_isotonic_fit_gets_one_row_a_size(spark, sf, monkeypatch):
+    given, fit = [], pricing.R.IsotonicRegression.fit
+    monkeypatch.setattr(pricing.R.IsotonicRegression, "fit", lambda self, rows: given.append(rows.count()) or fit(self, rows))
+    pricing.isotonic_price_by_size(spark, sf)
+    h = pd.read_parquet(f"{sf}/houses.parquet")
+    assert given == [h["size"].nunique()] and given[0] < len(h)
+
+
 def test_train_validation_split(spark, sf, houses):
     model = pricing.price_penalty_search(spark, sf)
     assert len(model.validationMetrics) == 12
