@@ -24,6 +24,9 @@ from kestrel.sources.tables import read_table
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Blocks of a shard from which on it hardly matters that its quota is rounded to whole ones.
+SHARD_BLOCKS = 100
+
 
 def word_count(text: Column) -> Column:
     """Words of a text; 0 for null."""
@@ -100,12 +103,15 @@ def mix_sources(
     Documents without words take nothing; an empty table gives an empty table.  New columns replace input
     columns of the same names.
 
-    A source is split into about half the square root of the row count shards, so neither a dominant source nor the
-    list of its shards becomes one large sort.
+    A source is split into at most about half the square root of the row count shards, so neither a dominant source nor
+    the list of its shards becomes one large sort, and into so few that a shard holds about SHARD_BLOCKS blocks or more.
     """
     packed = pack(docs, source=F.col(source), size=words, place=F.xxhash64(F.lit(seed), identity))
     shards = max(1, math.ceil(math.sqrt(docs.count()) / 2))
-    packed = packed.withColumn("shard", F.pmod(F.col("place"), F.lit(shards)).cast("int"))
+    filled = F.floor(F.sum("size") / (SHARD_BLOCKS * block_words))
+    split = packed.groupBy("source").agg(F.greatest(F.lit(1), F.least(F.lit(shards), filled)).alias("shards")).withColumnRenamed("source", "split_source")
+    packed = packed.join(F.broadcast(split), F.col("source").eqNullSafe(F.col("split_source"))).drop("split_source")
+    packed = packed.withColumn("shard", F.pmod("place", "shards").cast("int")).drop("shards")
     cells = packed.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"))
     sources = (
         cells.groupBy("source").agg(F.sum("shard_size").alias("source_size")).alias("s")

@@ -61,3 +61,10 @@ def test_clashing_names_and_no_rows(spark, docs):
     assert out.where("input_row = 'mine'").agg(F.sum("taken")).first()[0] > 0
     assert mixed(docs.limit(0)).count() == 0
     assert {r.taken for r in mixed(docs.where("text is null")).collect()} == {0}
+
+
+def test_rare_source_of_short_texts_reaches_its_target(spark):
+    rows = [(i, "w " * 5, "rare") for i in range(600)] + [(i, "w " * 20, "usual") for i in range(600, 90_000)]
+    out = mixed(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("source = 'rare'")
+    row = out.agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).first()
+    assert row.target == 6_000 and row.taken >= 0.99 * row.target
