@@ -13,8 +13,7 @@ many words share is halved again until it is small or leaves one place for the e
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import batched, groupby
-from operator import itemgetter
+from itertools import batched
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
@@ -93,17 +92,16 @@ class Acceptor:
 
 
 def near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(word, n, near, near_n) for the words one edit apart in each partition; rows come sorted by partition, then by word."""
+    """(word, n, near, near_n) for the words one edit apart in each partition; a row is a partition with its words."""
 
-    def pairs(shorter: int, begin: int, stop: int, words: dict[str, int]) -> Iterator[tuple]:
-        for a, b in Acceptor(list(words)).one_edit_apart(begin, stop) if len(words) > 1 else ():
+    def pairs(shorter: int, begin: int, stop: int, words: list[str], n: list[int]) -> Iterator[tuple]:
+        times = dict(zip(words, n))
+        for a, b in Acceptor(sorted(words)).one_edit_apart(begin, stop):
             if len(a) == shorter:
-                yield a, words[a], b, words[b]
+                yield a, times[a], b, times[b]
 
-    rows = (row for batch in batches for row in batch.to_pylist())
-    parts = groupby(rows, key=itemgetter("shorter", "begin", "stop", "part"))
-    found = (pair for (*place, _), part in parts for pair in pairs(*place, {row["word"]: row["n"] for row in part}))
-    for some in batched(found, BATCH):
+    parts = (part.values() for batch in batches for at in range(0, batch.num_rows, 1_000) for part in batch.slice(at, 1_000).to_pylist())
+    for some in batched((pair for part in parts for pair in pairs(*part)), BATCH):
         yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*some)], ["word", "n", "near", "near_n"])
 
 
@@ -176,8 +174,9 @@ def spelling_variants(words: DataFrame, word: str = "word", shortest: int = 7, f
     shared_dir(words.sparkSession)
     long_enough = words.select(F.col(word).alias("word")).where(F.char_length("word") >= max(shortest, 1))
     vocabulary = long_enough.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= fewest).checkpoint()
-    dealt = partitions(vocabulary).repartition("part").sortWithinPartitions("part", "shorter", "begin", "stop", "word")
-    pairs = dealt.mapInArrow(near_pairs, "word string, n long, near string, near_n long").checkpoint()
+    held = F.collect_list(F.struct("word", "n")).alias("held")  # few words a partition, and those alone are left out
+    parts = partitions(vocabulary).groupBy("part", "shorter", "begin", "stop").agg(held).where(F.size("held") > 1)
+    pairs = parts.select("shorter", "begin", "stop", "held.word", "held.n").mapInArrow(near_pairs, "word string, n long, near string, near_n long").checkpoint()
     both = pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))
     first = F.min(F.struct((-F.col("near_n")).alias("order"), "near"))
     best = both.groupBy("word").agg(first.alias("best"), F.count(F.lit(1)).alias("n_near"))
