@@ -89,11 +89,6 @@ def one_hot(df: DataFrame, col: str, out: str = "one_hot") -> DataFrame:
     return FT.OneHotEncoder(inputCols=[col], outputCols=[out], dropLast=True).fit(df).transform(df)
 
 
-def vector_index(df: DataFrame, col: str, max_categories: int = 10, out: str = "indexed") -> DataFrame:
-    """Detect dimensions with few distinct values and re-index them as categories."""
-    return FT.VectorIndexer(inputCol=col, outputCol=out, maxCategories=max_categories).fit(df).transform(df)
-
-
 def assemble(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
     return FT.VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="keep").transform(df)
 
@@ -151,13 +146,6 @@ def max_abs_scale(df: DataFrame, col: str, out: str = "scaled") -> DataFrame:
     return FT.MaxAbsScaler(inputCol=col, outputCol=out).fit(df).transform(df)
 
 
-def chi_square_select(df: DataFrame, k: int, features: str = "features", label: str = "label", out: str = "selected") -> DataFrame:
-    """Keep the k categorical features most dependent on a categorical label (chi-square test)."""
-    sel = FT.UnivariateFeatureSelector(featuresCol=features, labelCol=label, outputCol=out, selectionMode="numTopFeatures")
-    sel = sel.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(k)
-    return sel.fit(df).transform(df)
-
-
 def r_formula(df: DataFrame, formula: str) -> DataFrame:
     """``y ~ a + b`` to ``features`` and ``label``, encoding string columns."""
     return FT.RFormula(formula=formula).fit(df).transform(df)

@@ -76,11 +76,6 @@ def glm(df: DataFrame, family: str = "gaussian", link: str = "identity", reg: fl
     return R.GeneralizedLinearRegression(family=family, link=link, regParam=reg, maxIter=max_iter).fit(df)
 
 
-def survival_regression(df: DataFrame, quantiles: tuple[float, ...] = (0.3, 0.6), censor: str = "censor"):
-    """Weibull accelerated-failure-time model; ``censor = 1`` means the event happened."""
-    return R.AFTSurvivalRegression(quantileProbabilities=list(quantiles), quantilesCol="quantiles", censorCol=censor).fit(df)
-
-
 def isotonic_regression(df: DataFrame, increasing: bool = True):
     return R.IsotonicRegression(isotonic=increasing).fit(df)
 
@@ -123,15 +118,6 @@ def recommend(model, k: int = 10) -> DataFrame:
     return model.recommendForAllUsers(k)
 
 
-def pca_regression(df: DataFrame, k: int, seed: int = SEED) -> tuple[float, float]:
-    """Test RMSE of a linear regression on all features and on the top-k principal components."""
-    train, test = df.randomSplit([0.8, 0.2], seed)
-    ev = RegressionEvaluator(metricName="rmse")
-    full = R.LinearRegression().fit(train)
-    reduced = Pipeline(stages=[PCA(k=k, inputCol="features", outputCol="pcs"), R.LinearRegression(featuresCol="pcs")]).fit(train)
-    return ev.evaluate(full.transform(test)), ev.evaluate(reduced.transform(test))
-
-
 def matrix_project(df: DataFrame, col: str, matrix: list[list[float]], out: str = "projected") -> DataFrame:
     """Multiply each array row (length d) by a small d × k matrix, in the JVM."""
     k = len(matrix[0])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,8 +58,8 @@ def sample_with_replacement(df: DataFrame, fraction: float, seed: int) -> DataFr
     return with_copy_number(df).withColumn("_times", times).where("_times > 0").select(*df.columns, F.explode(F.sequence(F.lit(1), "_times")).alias("_copy")).drop("_copy")
 
 
-def exact_stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int, buckets: int = 4096) -> DataFrame:
-    """Exactly ``ceil(fraction * n)`` rows from each stratum of ``n`` rows, without replacement.
+def exact_stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int, buckets: int = 4096, rounded: Callable[[Column], Column] = F.ceil) -> DataFrame:
+    """Exactly ``fraction * n`` rows, rounded up or by ``rounded``, from each stratum of ``n`` rows, without replacement.
 
     Every row gets a 64-bit draw from its hash.  Draws are cut into ``buckets`` ranges; counting rows per
     (stratum, range) gives a small table whose running totals show, for each stratum, which ranges are taken
@@ -78,7 +78,7 @@ def exact_stratified_sample(df: DataFrame, stratum: str, fraction: float, seed:
         F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
         F.sum("_n").over(Window.partitionBy(stratum)).alias("_total"),
     ).fillna(0, ["_before"])
-    quota = F.ceil(F.col("_total") * F.lit(fraction))
+    quota = rounded(F.col("_total") * F.lit(fraction))
     plan = totals.select(stratum, "_bucket", "_before", (quota - F.col("_before")).alias("_room"), "_n").where(F.col("_room") > 0)
     joined = drawn.join(plan, [stratum, "_bucket"])
     whole = joined.where(F.col("_room") >= F.col("_n"))

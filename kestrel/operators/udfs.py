@@ -75,14 +75,16 @@ def column_transformer(shift: float = 0.5, input_col: str = "input", output_col:
 class MarginModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     """Scores ``(-margin, margin)`` with margin = w · x; predicts 1 when the margin is positive."""
 
+    weights = Param(Params._dummy(), "weights", "one weight for each feature", typeConverter=TypeConverters.toListFloat)
+
     def __init__(self, weights=None):
         super().__init__()
-        self.weights = list(weights or [])
+        self._set(weights=list(weights or []))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         from pyspark.ml.functions import array_to_vector, vector_to_array
 
-        w = F.array(*[F.lit(float(v)) for v in self.weights])
+        w = F.array(*[F.lit(float(v)) for v in self.getOrDefault(self.weights)])
         margin = F.aggregate(F.zip_with(vector_to_array("features"), w, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
         return dataset.withColumn("rawPrediction", array_to_vector(F.array(-margin, margin))).withColumn(
             "prediction", F.when(margin > 0, 1.0).otherwise(0.0)

@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml import regression as R
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import PCA, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators.sampling import random_split_parts
 from kestrel.sources.tables import read_table
 
 FEATURES = ["bedrooms", "bathrooms", "size"]
@@ -108,3 +109,34 @@ def price_penalty_search(spark: SparkSession, tables_dir: str):
 def train_validation_split_houses(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = price_penalty_search(spark, tables_dir)
     return model.transform(regression_rows(spark, tables_dir)).select("mls", "price", "prediction")
+
+
+def component_regression(rows: DataFrame, features: list[str], label: str, components: int, test_fraction: float = 0.4, seed: int = SEED) -> DataFrame:
+    """(model, features, train_mse, test_mse): least squares on all standardised features and on their first principal components.
+
+    Both models use the same split, which depends on the rows' values alone.  Without rows for training or for the test
+    the result is empty.
+    """
+    split = random_split_parts(rows.select(*features, F.col(label).cast("double").alias("label")), test_fraction, seed)
+    reduced = Pipeline(stages=[
+        VectorAssembler(inputCols=features, outputCol="raw"), StandardScaler(inputCol="raw", outputCol="all", withMean=True),
+        PCA(k=components, inputCol="all", outputCol="component"),
+    ])
+    results = "model string, features int, train_mse double, test_mse double"
+    if split.select("part").distinct().count() < 2:
+        return rows.sparkSession.createDataFrame([], results)
+    points = reduced.fit(split).transform(split).select("part", "label", "all", "component").persist()
+    out = []
+    for model, size in (("all", len(features)), ("component", components)):
+        fit = R.LinearRegression(featuresCol=model, solver="normal").fit(points.where("part = 'train'"))
+        errors = fit.transform(points).groupBy("part").agg(F.avg((F.col("prediction") - F.col("label")) ** 2).alias("mse")).collect()
+        mse = {r.part: r.mse for r in errors}
+        out.append((model, size, mse["train"], mse["test"]))
+    points.unpersist()
+    return rows.sparkSession.createDataFrame(out, results)
+
+
+def house_price_component_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a price regression loses when it gets the main component of the size attributes instead of all of them."""
+    rows = read_table(spark, tables_dir, "houses").where("bathrooms IS NOT NULL")
+    return component_regression(rows, FEATURES, "price", components=len(FEATURES) // 2)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.stats import chi_square_sf, kolmogorov_sf
 from kestrel.functions.text import week_start
 from kestrel.operators.relational import first_by, top_k_per_group, with_row_index
+from kestrel.operators.sampling import exact_stratified_sample
 from kestrel.sources.tables import read_table
 
 VISIT_COLUMNS = ["visit_id", "event_time", "ingest_time", "url", "status", "zip_code", "user_id"]
@@ -191,3 +192,11 @@ m AS (SELECT avg(CASE WHEN same THEN 1.0 ELSE 0.0 END) AS subset_accuracy,
 SELECT metric, value::DOUBLE AS value FROM m UNPIVOT (value FOR metric IN
   (subset_accuracy, hamming_loss, micro_precision, micro_recall, micro_f1, precision, recall, f1, accuracy))
 """
+
+
+def visitor_panel(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """Everything that a tenth of the visitors viewed, rounded down; each visitor is as likely, however much it views."""
+    views = read_table(spark, tables_dir, "page_visits").select(*VISIT_COLUMNS)
+    visitors = views.where("user_id IS NOT NULL").select("user_id").distinct().withColumn("all", F.lit(0))
+    panel = exact_stratified_sample(visitors, "all", fraction, seed, rounded=F.floor).select("user_id")
+    return views.join(panel, "user_id", "left_semi").select(*VISIT_COLUMNS)

@@ -179,3 +179,24 @@ s AS (SELECT avg(x) FILTER (WHERE grp = 'even') AS m1, avg(x) FILTER (WHERE grp
 SELECT m1 AS mean_even, m2 AS mean_odd, (m1 - m2) / sqrt(v1 / n1 + v2 / n2) AS t,
   (v1 / n1 + v2 / n2) ^ 2 / ((v1 / n1) ^ 2 / (n1 - 1) + (v2 / n2) ^ 2 / (n2 - 1)) AS df FROM s
 """
+
+
+BATCH_LOG_SCHEMA = "batch bigint, events bigint, first_ingest timestamp, last_ingest timestamp"
+
+
+def arrivals(batch: DataFrame, batch_id: int) -> DataFrame:
+    """One row about a batch, none about an empty one."""
+    seen = batch.agg(F.count(F.lit(1)).alias("events"), F.min("ingest_time").alias("first_ingest"), F.max("ingest_time").alias("last_ingest"))
+    return seen.where("events > 0").select(F.lit(batch_id).cast("long").alias("batch"), "events", "first_ingest", "last_ingest")
+
+
+def batch_log_job(spark, tables_dir, out, checkpoint, files_per_trigger=1) -> DataFrame:
+    """How many page views each batch brought; written with the batch, so a replay replaces its row and none is lost or repeated."""
+    views = table_stream(spark, tables_dir, "page_visits", files_per_trigger).select("ingest_time")
+    run(views.writeStream.foreachBatch(batch_writer(out, arrivals)), checkpoint)
+    return all_batches(spark, out, BATCH_LOG_SCHEMA)
+
+
+def visit_stream_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = run_dir(spark, "visit_batches")
+    return batch_log_job(spark, tables_dir, f"{base}/log", f"{base}/checkpoint")

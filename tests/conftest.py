@@ -1,9 +1,11 @@
+import glob
+import json
 import os
 import tempfile
 
 import pytest
 
-from kestrel.session import build_session
+from kestrel.session import build_session, shared_dir
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +31,14 @@ def spark():
     session = build_session(master="local[*]", shuffle_partitions=8, app="kestrel-tests", spark__checkpoint__dir=work)
     yield session
     session.stop()
+
+
+@pytest.fixture
+def report_of(spark, sf):
+    """Runs a job; gives its rows and the newest report it kept."""
+    def run(job, name):
+        out = job(spark, sf).toPandas()
+        newest = max(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/report-{name}-*"), key=os.path.getmtime)
+        return out, json.loads(spark.read.text(newest).first()[0])
+
+    return run

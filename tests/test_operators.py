@@ -194,6 +194,8 @@ def test_models_and_extension_points(spark, tmp_path):
     fitted = U.custom_classifier(max_iter=5).fit(df)
     acc = fitted.transform(df).where(F.col("prediction") == F.col("label")).count() / 40
     assert acc == 1.0
+    again = M.save_load_model(fitted, str(tmp_path / "margins"))
+    assert again.transform(df).select("prediction", "rawPrediction").collect() == fitted.transform(df).select("prediction", "rawPrediction").collect()
     lr = M.logistic_regression(df, reg=0.01)
     assert len(lr.summary.objectiveHistory) > 0
     t = U.column_transformer(shift=0.5, input_col="label", output_col="shifted")

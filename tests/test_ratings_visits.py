@@ -79,3 +79,13 @@ def test_stratified_bernoulli_and_split(spark, sf):
     assert abs(n_test - 0.2 * len(r)) <= 4 * math.sqrt(0.16 * len(r)) + 1
     shuffled = ratings.ratings_random_split(spark, sf).repartition(3).toPandas()
     assert sorted(map(tuple, parts.values.tolist())) == sorted(map(tuple, shuffled.values.tolist()))
+
+
+def test_visitor_panel(spark, sf, tmp_path):
+    views = pd.read_parquet(f"{sf}/page_visits.parquet")
+    panel = visits.visitor_panel(spark, sf).toPandas()
+    users = set(panel.user_id)
+    assert len(users) == views.user_id.nunique() // 10
+    assert sorted(panel.visit_id) == sorted(views.visit_id[views.user_id.isin(users)])
+    spark.read.parquet(f"{sf}/page_visits.parquet").repartition(5, "url").write.parquet(str(tmp_path / "page_visits.parquet"))
+    assert set(visits.visitor_panel(spark, str(tmp_path)).toPandas().user_id) == users

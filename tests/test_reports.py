@@ -1,24 +1,9 @@
 """Reports that model jobs keep: values follow from the data and the fitted model."""
 
-import glob
-import json
-import os
-
 import numpy as np
 import pytest
 
 from kestrel.plans import vectors
-from kestrel.session import shared_dir
-
-
-@pytest.fixture
-def report_of(spark, sf):
-    def run(job, name):
-        out = job(spark, sf).toPandas()
-        newest = max(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/report-{name}-*"), key=os.path.getmtime)
-        return out, json.loads(spark.read.text(newest).first()[0])
-
-    return run
 
 
 def test_mixture_components(report_of, sf):

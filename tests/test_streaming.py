@@ -10,7 +10,7 @@ import pytest
 
 from kestrel.operators.vectors import clean_points
 from kestrel.plans import telemetry, text
-from kestrel.streaming import ingest, learners, visits
+from kestrel.streaming import ingest, learners, scoring, visits
 from kestrel.streaming import text as stext
 from tests.oracle import assert_same, spark_rows
 
@@ -99,7 +99,8 @@ def test_pm_stream_equals_batch(spark, split_tables, sf, tmp_path):
 
 
 def test_profiles(spark, split_tables, sf, tmp_path):
-    from kestrel.sources.avro import PROFILE_FIELDS, decode_record
+    from kestrel.sources.avro import PROFILE_FIELDS
+    from tests.plain_avro import decode_record
 
     msgs = pd.read_parquet(f"{sf}/profile_messages.parquet").drop_duplicates(["topic", "partition", "offset"])
     want = {}
@@ -184,3 +185,88 @@ def test_online_regressions_beat_zero(spark, split_tables, tmp_path):
     assert set(log.prediction) <= {0.0, 1.0} and len(log) > 0
     versions = sorted(os.listdir(tmp_path / "w1"))
     assert len([v for v in versions if v.startswith("batch_id=")]) == 3
+
+
+def test_any_bytes_decode_as_one_by_one(spark):
+    import random
+
+    from kestrel.sources import avro
+    from tests.plain_avro import decode_record
+
+    pick = random.Random(8)  # made-up values, most of them damaged
+    fields = [("a", "string"), ("b", "long"), ("c", "int"), ("d", "string")]
+    values = [None, b""]
+    for _ in range(4_000):
+        value = bytearray(avro.encode_record((pick.choice(["", "é", "x" * 90]), pick.randrange(-(2**63), 2**63) >> pick.randrange(64), pick.randrange(-(2**31), 2**31), "d"), fields))
+        for _ in range(pick.choice((0, 0, 1, 3))):
+            value[pick.randrange(len(value))] = pick.choice((0x80, 0xFF, 0, 1, 2, pick.randrange(256)))
+        values.append(bytes(value[: pick.choice((None, None, len(value) - 1))]))
+    found = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v binary").select("i", avro.decoder(fields)("v").alias("r")).collect()
+    assert {r.i: r.r and tuple(r.r) for r in found} == {i: decode_record(v, fields) for i, v in enumerate(values)}
+    assert 1_000 < sum(r.r is not None for r in found) < 3_500
+
+
+class Landing:
+    """A table whose files arrive one after the other; the last one repeats rows of the first."""
+
+    def __init__(self, sf, folder, table, order, repeated):
+        self.whole = pq.read_table(f"{sf}/{table}.parquet").sort_by(order)
+        self.folder = folder / f"{table}.parquet"
+        self.folder.mkdir(parents=True)
+        third = len(self.whole) // 3
+        self.files = [self.whole.slice(0, third), self.whole.slice(third, third), self.whole.slice(2 * third)]
+        if repeated:
+            self.files.append(self.files[0].slice(0, third // 2))
+
+    def arrive(self, n):
+        for file in self.files[:n]:
+            pq.write_table(file, self.folder / f"part-{len(list(self.folder.iterdir()))}.parquet")
+        self.files = self.files[n:]
+
+
+def test_stream_health_after_a_stop(spark, sf, tmp_path):
+    from collections import Counter
+
+    from kestrel.sources.avro import PROFILE_FIELDS
+    from tests.plain_avro import decode_record
+
+    landing = Landing(sf, tmp_path / "tables", "profile_messages", "offset", repeated=True)
+    out, ck = run_paths(tmp_path)
+    landing.arrive(2)
+    before = ingest.stream_health_job(spark, str(tmp_path / "tables"), out, ck).toPandas()
+    landing.arrive(2)
+    got = ingest.stream_health_job(spark, str(tmp_path / "tables"), out, ck).collect()
+    want = {}
+    for m in landing.whole.to_pandas().drop_duplicates(["topic", "partition", "offset"]).itertuples():
+        row = want.setdefault((m.timestamp.tz_localize(None).floor("h"), m.topic, m.partition), Counter())
+        row.update(messages=1, deletes=m.value is None, undecodable=m.value is not None and decode_record(m.value, PROFILE_FIELDS) is None, keyless=m.key is None)
+    assert {(pd.Timestamp(r.window_start), r.topic, r.partition): (r.messages, r.deletes, r.undecodable, r.keyless) for r in got} == {
+        k: (c["messages"], c["deletes"], c["undecodable"], c["keyless"]) for k, c in want.items()
+    }
+    assert 0 < before.messages.sum() < sum(r.messages for r in got)
+
+
+def test_documents_are_scored_once_across_a_stop(spark, sf, tmp_path):
+    from kestrel.plans.doc_models import saved_text_classifier
+
+    model = saved_text_classifier(spark, sf)
+    landing = Landing(sf, tmp_path / "tables", "documents", "doc_id", repeated=False)
+    out, ck = run_paths(tmp_path)
+    landing.arrive(1)
+    scoring.scoring_job(spark, str(tmp_path / "tables"), model, out, ck)
+    landing.arrive(2)
+    got = scoring.scoring_job(spark, str(tmp_path / "tables"), model, out, ck)
+    assert spark_rows(got) == spark_rows(scoring.document_scores(spark.read.parquet(f"{sf}/documents.parquet"), model))
+    assert got.where("probability NOT BETWEEN 0 AND 1 OR prediction != CAST(probability > 0.5 AS double)").isEmpty()
+
+
+def test_batch_log_after_a_stop(spark, sf, tmp_path):
+    landing = Landing(sf, tmp_path / "tables", "page_visits", "ingest_time", repeated=False)
+    out, ck = run_paths(tmp_path)
+    landing.arrive(2)
+    visits.batch_log_job(spark, str(tmp_path / "tables"), out, ck)
+    landing.arrive(1)
+    log = visits.batch_log_job(spark, str(tmp_path / "tables"), out, ck).toPandas().sort_values("batch")
+    assert len(log) == 3 and log.events.sum() == len(landing.whole)
+    arrived = landing.whole["ingest_time"].to_pandas().dt.tz_localize(None)
+    assert (log.first_ingest.min(), log.last_ingest.max()) == (arrived.min(), arrived.max())
