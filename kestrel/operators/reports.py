@@ -52,3 +52,8 @@ def mixture_report(model) -> dict:
 def softmax_report(model) -> dict:
     """Coefficients (a row for each class) and intercepts."""
     return {"coefficients": model.coefficientMatrix.toArray().tolist(), "intercepts": model.interceptVector.toArray().tolist()}
+
+
+def clusters_report(model) -> dict:
+    """Centres of a clustering and the sum of squared distances to them."""
+    return {"centres": [centre.tolist() for centre in model.clusterCenters()], "cost": model.summary.trainingCost}

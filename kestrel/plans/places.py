@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.relational import prefixes
+from kestrel.session import run_dir
 from kestrel.sources import files as out
 from kestrel.sources.tables import read_table
 
@@ -19,15 +20,15 @@ COUNTRY = "Valoria"
 LATITUDE = 40.0
 
 
-def airports_in_country(spark: SparkSession, tables_dir: str, country: str = COUNTRY) -> DataFrame:
-    """Name and city of every airport in one country (exact comparison)."""
-    a = read_table(spark, tables_dir, "airports")
-    return a.where(F.col("country") == country).select("airport_id", "name", "city")
+def export_airports_in_country(spark: SparkSession, tables_dir: str, path: str, country: str = COUNTRY) -> DataFrame:
+    """Name and city of every airport in one country (exact comparison), also written as comma-separated text with quoted fields."""
+    found = read_table(spark, tables_dir, "airports").where(F.col("country") == country).select("airport_id", "name", "city")
+    out.write_quoted_csv(found, path)
+    return found
 
 
-def export_airports_in_country(spark: SparkSession, tables_dir: str, path: str, country: str = COUNTRY) -> None:
-    """Write the airports of one country as comma-separated text with quoted fields."""
-    out.write_quoted_csv(airports_in_country(spark, tables_dir, country), path)
+def airports_in_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export_airports_in_country(spark, tables_dir, run_dir(spark, "airports"))
 
 
 AIRPORTS_IN_COUNTRY_SQL = "SELECT airport_id, name, city FROM airports WHERE country = 'Valoria'"

@@ -11,6 +11,7 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators.reports import keep_report
 from kestrel.operators.sampling import random_split_parts
 from kestrel.sources.tables import read_table
 
@@ -36,9 +37,10 @@ def linear_fit(spark: SparkSession, tables_dir: str, reg: float = 0.0, elastic_n
 
 
 def house_price_linear_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ordinary least squares of price on bedrooms, bathrooms and size.  The model's ``summary`` reports
-    ``rootMeanSquaredError``, ``r2`` and the ``residuals`` frame."""
+    """Ordinary least squares of price on bedrooms, bathrooms and size.  The report has the errors and the residuals' quartiles."""
     m = linear_fit(spark, tables_dir)
+    residuals = m.summary.residuals.agg(F.expr("percentile_approx(residuals, array(0.0, 0.25, 0.5, 0.75, 1.0), 10000)")).first()[0]
+    keep_report(spark, "house_price_linear", {"rmse": m.summary.rootMeanSquaredError, "r2": m.summary.r2, "residual_quartiles": residuals})
     return _terms(spark, m.intercept, m.coefficients)
 
 
@@ -48,8 +50,9 @@ def glm_fit(spark: SparkSession, tables_dir: str, reg: float = 0.3):
 
 
 def house_price_glm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gaussian identity-link GLM with ridge penalty 0.3; ``summary`` gives deviance, nullDeviance and aic."""
+    """Gaussian identity-link GLM with ridge penalty 0.3; the report has its deviance, that of the mean alone, and the AIC."""
     m = glm_fit(spark, tables_dir)
+    keep_report(spark, "house_price_glm", {"deviance": m.summary.deviance, "null_deviance": m.summary.nullDeviance, "aic": m.summary.aic})
     return _terms(spark, m.intercept, m.coefficients)
 
 
@@ -107,7 +110,11 @@ def price_penalty_search(spark: SparkSession, tables_dir: str):
 
 
 def train_validation_split_houses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions of the best of 12 settings; the report has the error of each and which one was chosen."""
     model = price_penalty_search(spark, tables_dir)
+    settings = [{p.name: v for p, v in setting.items()} for setting in model.getEstimatorParamMaps()]
+    chosen = settings[min(range(len(settings)), key=model.validationMetrics.__getitem__)]
+    keep_report(spark, "price_penalties", {"settings": settings, "rmse": model.validationMetrics, "chosen": chosen})
     return model.transform(regression_rows(spark, tables_dir)).select("mls", "price", "prediction")
 
 

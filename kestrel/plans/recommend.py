@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.relational import with_row_index
+from kestrel.operators.reports import keep_report
 from kestrel.operators.sampling import hash_uniform
 from kestrel.plans.ratings import ratings, latest_valid
 from kestrel.plans.visits import visits
+from kestrel.session import run_dir
 
 
 SEED = 42
@@ -48,21 +50,23 @@ def split_pairs(df: DataFrame, test_fraction: float = 0.2, seed: int = SEED) ->
     return tagged.where(F.col("_u") >= test_fraction).drop("_u"), tagged.where(F.col("_u") < test_fraction).drop("_u")
 
 
-def explicit_factorisation(clean: DataFrame, rank: int = 10, iters: int = 5, reg: float = 0.01, test_fraction: float = 0.2):
+def explicit_factorisation(clean: DataFrame, rank: int = 10, iters: int = 5, reg: float = 0.01, test_fraction: float = 0.2, save_to: str | None = None):
     """Fit explicit ALS on a seeded 80% of (user, movie) pairs and predict the held-out rest.
 
     Ratings are centred on the training mean before factorising and the mean is added back, so the
     factors model only deviations; predictions are clipped to the 0.5 to 5.0 rating scale.  Test pairs
-    whose user or movie is absent from training are dropped (cold start).  Returns (model, train, predictions).
+    whose user or movie is absent from training are dropped (cold start).  Returns the model and the training and the
+    test pairs with their predictions.  With ``save_to`` the model is saved there and the reloaded one predicts.
     """
     ids = _ids(clean)
     train, test = split_pairs(ids, test_fraction)
     mean = F.lit(train.agg(F.avg("rating")).first()[0])
     centred = train.withColumn("dev", F.col("rating") - mean)
     model = _als(rank, iters, reg, rating="dev").fit(centred)
-    scored = model.transform(test.withColumn("m", mean))
+    model = save_and_reload(model, save_to) if save_to else model
     pred = F.least(F.greatest(F.col("prediction") + F.col("m"), F.lit(0.5)), F.lit(5.0)).cast("float")
-    return model, train, scored.select("user_id", "movie_id", "rating", pred.alias("prediction"))
+    scored = [model.transform(part.withColumn("m", mean)).select("user_id", "movie_id", "rating", pred.alias("prediction")) for part in (train, test)]
+    return model, *scored
 
 
 def als_ratings_predictions(spark: SparkSession, tables_dir: str):
@@ -70,8 +74,13 @@ def als_ratings_predictions(spark: SparkSession, tables_dir: str):
 
 
 def als_ratings_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out predictions of an explicit rank-10 factorisation of the cleaned ratings."""
-    _, _, pred = als_ratings_predictions(spark, tables_dir)
+    """Held-out predictions of an explicit rank-10 factorisation of the cleaned ratings, made by the saved model.
+
+    The report has the model's folder and its error on training and held-out pairs.
+    """
+    path = run_dir(spark, "ratings_model")
+    _, train, pred = explicit_factorisation(clean_ratings(spark, tables_dir), save_to=path)
+    keep_report(spark, "als_ratings", {"model": path, "rmse": rmse(pred, "rating", "prediction"), "train_rmse": rmse(train, "rating", "prediction")})
     return pred
 
 
@@ -90,13 +99,14 @@ def als_implicit_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = _ids(clean_ratings(spark, tables_dir)).withColumn("pref", F.col("rating") - 2.5)
     train, test = split_pairs(clean)
     model = _als(10, 20, 1.0, implicit=True, rating="pref").fit(train)
-    out = model.transform(test)
-    return out.select(
+    out = model.transform(test).select(
         "user_id",
         "movie_id",
         F.when(F.col("rating") > 2.5, 1.0).otherwise(0.0).alias("actual"),
         F.least(F.greatest(F.col("prediction").cast("double"), F.lit(0.0)), F.lit(1.0)).alias("prediction"),
     )
+    keep_report(spark, "als_implicit", {"rmse": rmse(out, "actual", "prediction")})
+    return out
 
 
 def _top_k(model, rated: DataFrame, k: int) -> DataFrame:

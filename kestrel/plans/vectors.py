@@ -44,9 +44,9 @@ def kmeans_model(spark: SparkSession, tables_dir: str, k: int = 10):
 
 
 def kmeans_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten k-means clusters; each point labelled with its nearest centre.  ``kmeans_model`` gives the
-    centres (``clusterCenters()``) and the within-cluster squared distance (``summary.trainingCost``)."""
+    """Ten k-means clusters; each point labelled with its nearest centre.  Centres and cost are kept as a report."""
     model = kmeans_model(spark, tables_dir)
+    reports.keep_report(spark, "kmeans", reports.clusters_report(model))
     return model.transform(points(spark, tables_dir)).select("vec_id", F.col("prediction").cast("int").alias("cluster"))
 
 
@@ -71,6 +71,7 @@ def bisecting_kmeans_embeddings(spark: SparkSession, tables_dir: str, k: int = 1
     assigning by distance to the leaf centres makes every label the nearest one.
     """
     model = bisecting_kmeans_model(spark, tables_dir, k)
+    reports.keep_report(spark, "bisecting_kmeans", reports.clusters_report(model))
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     return points(spark, tables_dir).select("vec_id", nearest_centre(F.col("x"), centres).cast("int").alias("cluster"))
 
@@ -217,11 +218,12 @@ def exact_column_cosines(df: DataFrame) -> np.ndarray:
 
 
 def column_cosine_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact cosine similarity of every pair of columns (i < j), from the Gram matrix of all rows.
+    """Exact cosine similarity of every pair of columns (i < j), from the Gram matrix of all rows; the reported error is 0.
 
     The aggregate's cost grows with the rows; what moves is one matrix of the columns for each partition.
     """
     cosines = exact_column_cosines(points(spark, tables_dir))
+    reports.keep_report(spark, "column_cosines", {"mean_absolute_error": 0.0, "method": "exact"})
     rows = [(i, j, float(c)) for (i, j), c in np.ndenumerate(cosines) if i < j and np.isfinite(c)]
     return spark.createDataFrame(rows, "i int, j int, similarity double")
 
@@ -231,8 +233,9 @@ def pca_model(spark: SparkSession, tables_dir: str, k: int = 3):
 
 
 def pca_embeddings(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    """Projection of each uncentred point on the top-k principal components (``model.explainedVariance``)."""
+    """Projection of each uncentred point on the top-k principal components; the variance each explains is kept as a report."""
     model = pca_model(spark, tables_dir, k)
+    reports.keep_report(spark, "pca", {"explained_variance": model.explainedVariance.toArray().tolist()})
     return model.transform(points(spark, tables_dir)).select("vec_id", vector_to_array("proj").alias("projection"))
 
 
@@ -247,8 +250,9 @@ def svd(df: DataFrame, k: int = 5) -> tuple[np.ndarray, np.ndarray]:
 
 
 def svd_embeddings(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """Top singular values of the uncentred embedding matrix; ``svd`` also returns the right singular vectors."""
-    values, _ = svd(points(spark, tables_dir), k)
+    """Top singular values of the uncentred embedding matrix; their right singular vectors are kept as a report."""
+    values, vectors = svd(points(spark, tables_dir), k)
+    reports.keep_report(spark, "svd", {"right_singular_vectors": vectors.T.tolist()})
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(values)], "index int, singular_value double")
 
 

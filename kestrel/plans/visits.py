@@ -144,7 +144,7 @@ def multilabel_url_metrics(spark: SparkSession, tables_dir: str, split_day: str
         F.collect_list(F.when(F.col("a"), F.col("url"))).alias("pred"),
         F.collect_list(F.when(F.col("b"), F.col("url"))).alias("act"),
     ).where((F.size("pred") > 0) | (F.size("act") > 0))
-    n_labels = v.agg(F.count_distinct("url")).first()[0]
+    n_labels = read_table(spark, tables_dir, "page_visits").agg(F.count_distinct("url")).first()[0]
     inter = F.size(F.array_intersect("pred", "act"))
     union = F.size(F.array_union("pred", "act"))
     sp, sa = F.size("pred"), F.size("act")
@@ -173,7 +173,7 @@ def multilabel_url_metrics(spark: SparkSession, tables_dir: str, split_day: str
 
 MULTILABEL_URL_METRICS_SQL = f"""
 WITH v AS (SELECT * FROM {_FIRST_SQL} WHERE user_id IS NOT NULL),
-L AS (SELECT count(DISTINCT url) AS L FROM v),
+L AS (SELECT count(DISTINCT url) AS L FROM page_visits),
 u AS (SELECT user_id,
         coalesce(list_distinct(list(url) FILTER (WHERE event_time::DATE BETWEEN DATE '2025-11-03' AND DATE '2025-11-09')), []) AS pred,
         coalesce(list_distinct(list(url) FILTER (WHERE event_time::DATE BETWEEN DATE '2025-11-10' AND DATE '2025-11-16')), []) AS act

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import tokens
+from kestrel.operators.reports import keep_report
 from kestrel.session import run_dir
 from kestrel.streaming.runner import all_batches, batch_writer, latest_batch, run, table_stream
 
@@ -34,7 +35,8 @@ def recoverable_word_counts(spark, tables_dir, out, checkpoint, blocklist=BLOCKL
 
 def stream_recoverable_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "recoverable_words")
-    counts, _ = recoverable_word_counts(spark, tables_dir, f"{base}/out", f"{base}/checkpoint")
+    counts, dropped = recoverable_word_counts(spark, tables_dir, f"{base}/out", f"{base}/checkpoint")
+    keep_report(spark, "recoverable_words", {"dropped": dropped})
     return counts
 
 
