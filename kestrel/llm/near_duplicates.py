@@ -6,14 +6,16 @@ would be later than all that are kept.  Two texts agree in a component with thei
 
 Texts with the same runs count as one.  The others meet in buckets of four equal components.  Each text is first
 compared with the first one of its buckets, which links most texts of a group.  Where a bucket's texts are still in
-several groups, as texts made from one template are, they are compared by their rarest runs: similar texts of two
-groups must share one of those, and texts that have only the template in common don't.  Pairs are kept if the exact
-Jaccard similarity of their runs is high enough, and linked texts form a group.
+several groups, as texts made from one template are, they meet again at their rarest runs: similar texts of two
+groups must share one of those, and texts that have only the template in common rarely do.  At each of these runs a text
+meets a few of the others, in turns that go on as long as they link groups.  Pairs are kept if the exact Jaccard
+similarity of their runs is high enough, and linked texts form a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -31,6 +33,8 @@ from kestrel.sources.tables import read_table, spread
 SHINGLE = 5
 #: 20 bands of 4 components find a pair of similarity 0.8 with probability 0.99997.
 BANDS, ROWS = 20, 4
+#: Texts that a text meets at one of its rare runs in one turn.
+MET = 4
 #: A prime, so that any step visits all components; the last one is not used in bands.
 COMPONENTS = 83
 ITEM_BITS = 24
@@ -136,32 +140,35 @@ def run_hashes(sets: pa.Array) -> pa.Array:
     return pa.array([np.frombuffer(s, np.int32) for s in values(sets)], pa.list_(pa.int32()))
 
 
-def pairs_between_groups(texts: DataFrame, threshold: float) -> DataFrame:
-    """(a, b): among ``texts`` (node, group, runs) all pairs of different groups that can reach the threshold.
+def rare_runs(texts: DataFrame, threshold: float) -> DataFrame:
+    """(run, node, n, place): the rarest shared runs of ``texts`` (node, group, runs), as many as a similar text must share one of.
 
     With the runs of each text in one common order, the first run that two texts share lies so near the start of
-    both that enough runs follow it.  Runs that only one group holds come first, then the others from rare to
-    frequent, so few texts meet.
+    both that enough runs follow it.  Runs that only one group holds come first, then the others from rare to frequent.
     """
     held = texts.select("node", F.xxhash64("group").alias("group"), (F.length("runs") / 4).cast("int").alias("n"), F.explode(run_hashes("runs")).alias("run"))
     by_group = held.groupBy("run", "group").agg(F.count(F.lit(1)).alias("times"))
-    most = F.max(F.struct("times", "group"))["group"]
-    shared = by_group.groupBy("run").agg(F.sum("times").alias("times"), most.alias("most"), F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups").checkpoint()
+    shared = by_group.groupBy("run").agg(F.sum("times").alias("times"), F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups").checkpoint()
+    ordered = held.join(shared, "run").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("times", "run"))).alias("runs"))
     # a little off for rounding; the pairs are compared exactly later
-    longest = lambda share: F.col("n") - F.ceil(F.col("n") * share - 1e-6) + 1
-    ordered = held.join(shared, "run").groupBy("node", "group", "n").agg(F.sort_array(F.collect_list(F.struct("times", "run", "most"))).alias("runs"))
-    early = (
-        ordered.select("node", "group", "n", (F.col("n") - F.size("runs") + 1).alias("begin"), F.posexplode("runs").alias("place", "r"))
-        .withColumn("place", F.col("begin") + F.col("place")).where(F.col("place") <= longest(threshold))
-        .select("node", "group", "n", "place", "r.run", (F.col("group") == F.col("r.most")).alias("main")).checkpoint()
-    )
-    # the texts of a run's largest group only meet those of other groups
-    meets = F.explode(F.when(F.col("main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))
-    overlap = 2 * threshold / (1 + threshold)
-    small = early.where(F.col("place") <= longest(overlap)).select("run", meets.alias("main"), *[F.col(c).alias(f"{c}_a") for c in ("node", "group", "n", "place")])
-    follow = F.least(F.col("n_a") - F.col("place_a"), F.col("n") - F.col("place")) + 1
-    possible = (F.col("group") != F.col("group_a")) & (F.col("n_a") <= F.col("n")) & (follow >= overlap / 2 * (F.col("n_a") + F.col("n")) - 1e-6)
-    return small.join(early, ["run", "main"]).where(possible).select(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b")).distinct()
+    last = F.col("n") - F.ceil(F.col("n") * threshold - 1e-6) + 1
+    early = ordered.select("node", "n", F.size("runs").alias("size"), F.posexplode("runs").alias("at", "r"))
+    return early.select("r.run", "node", "n", (F.col("n") - F.col("size") + 1 + F.col("at")).alias("place")).where(F.col("place") <= last).checkpoint()
+
+
+def meetings(rare: DataFrame, groups: DataFrame, threshold: float, turn: int) -> DataFrame:
+    """(a, b): each text with a few others that share one of its rare runs, are in other groups and can reach the threshold.
+
+    The others are drawn for each run and turn, first a group, then one of its texts, so that a large group does not
+    hide small ones.  However many texts share a run, their pairs grow in step with them.
+    """
+    placed = rare.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    drawn = lambda k: F.min(F.struct(F.xxhash64(F.lit(MET * turn + k), "group").alias("g"), F.xxhash64(F.lit(MET * turn + k), "node").alias("t"), "node", "group", "n", "place"))
+    others = placed.groupBy("run").agg(F.count(F.lit(1)).alias("members"), F.array_distinct(F.array(*[drawn(k) for k in range(MET)])).alias("others"))
+    met = placed.join(others.where("members > 1").checkpoint(), "run").select("node", "group", "n", "place", F.explode("others").alias("o"))
+    follow = F.least(F.col("n") - F.col("place"), F.col("o.n") - F.col("o.place")) + 1
+    possible = (F.col("group") != F.col("o.group")) & (follow >= threshold / (1 + threshold) * (F.col("n") + F.col("o.n")) - 1e-6)
+    return met.where(possible).select(F.least("node", "o.node").alias("a"), F.greatest("node", "o.node").alias("b")).distinct()
 
 
 def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -216,8 +223,13 @@ def duplicate_groups(docs: DataFrame, document_id: str = "doc_id", text: str = "
     placed = met.where("members > 2").join(stars.toDF("node", "group"), "node", "left").select("bucket", "node", F.coalesce("group", "node").alias("group"))
     several = placed.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("greatest")).where("least != greatest").select("bucket")
     divided = placed.join(several, "bucket").select("node", "group").distinct().join(sets, "node").select("node", "group", "runs").checkpoint()
-    if not divided.isEmpty():
-        stars = component_stars(links.unionByName(similar(pairs_between_groups(divided, threshold), sets, threshold)))
+    rare = rare_runs(divided, threshold)
+    for turn in count():
+        found = similar(meetings(rare, stars.toDF("node", "group"), threshold, turn), sets, threshold).checkpoint()
+        if found.isEmpty():
+            break
+        links = links.unionByName(found).checkpoint()
+        stars = component_stars(links)
 
     grouped = signed.select("key", "id", "node").join(stars.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     # from its checkpoint this joins by a plain exchange, so that a large group's rows can be split over tasks
