@@ -13,6 +13,8 @@ share a string, which makes it a repeated interval.
 
 Anchors with very many pieces are divided: strings that start within a shorter range around the anchor have more text
 in common, and only pieces that agree in it stay together, until the groups are small or their strings are all equal.
+
+Passages of a number of words are found in the same way, in texts where each word has become eight bytes.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kestrel.llm.rows import pack, unpack, values
-from kestrel.llm.words import BASE, mix, powers
+from kestrel.llm.words import BASE, WordScanner, mix, powers, printed_bytes
 from kestrel.session import shared_dir
 from kestrel.sources.tables import read_table, spread
 
@@ -290,21 +292,26 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
 
-def without_covered(texts: Column, runs: Column, length: int, least_words: int) -> Column:
-    """Each text without the bytes of strings that start in the given runs; stretches of fewer words stay."""
+def stretches(runs: list[dict], length: int) -> list[tuple[int, int]]:
+    """What the strings of ``length`` bytes cover that start in the given runs: (begin, end) in order, touching ones joined."""
+    spans = []
+    for run in sorted(runs, key=lambda r: r["at"]):
+        at, stop = run["at"], run["stop"] + length - 1
+        if spans and at <= spans[-1][1]:
+            spans[-1] = (spans[-1][0], max(spans[-1][1], stop))
+        else:
+            spans.append((at, stop))
+    return spans
+
+
+def without_covered(texts: Column, runs: Column, length: int) -> Column:
+    """Each text without the bytes of strings that start in the given runs."""
 
     @F.pandas_udf(T.StructType().add("kept", T.BinaryType()).add("n_removed", T.LongType()).add("n_spans", T.LongType()))
     def cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
         out = []
         for text, found in zip(texts, runs):
-            spans = []
-            for run in sorted(found, key=lambda r: r["at"]):
-                at, stop = run["at"], run["stop"] + length - 1
-                if spans and at <= spans[-1][1]:
-                    spans[-1][1] = max(spans[-1][1], stop)
-                else:
-                    spans.append([at, stop])
-            spans = [(at, stop) for at, stop in spans if not least_words or len(text[at:stop].split()) >= least_words]
+            spans = stretches(found, length)
             kept = [text[end:at] for end, at in zip([0, *(stop for _, stop in spans)], [*(at for at, _ in spans), len(text)])]
             out.append((b"".join(kept), sum(stop - at for at, stop in spans), len(spans)))
         return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
@@ -318,16 +325,12 @@ def readable(texts: pd.Series) -> pd.Series:
     return pd.Series([None if t is None else bytes(t).decode("utf-8", "ignore") for t in texts], dtype=object)
 
 
-def shortened_texts(docs: DataFrame, text: str = "text", length: int = LENGTH, least_words: int = 0) -> DataFrame:
-    """(key, kept, n_removed, n_spans) for every different text that holds a repeated string of ``length`` bytes.
+def repeated_runs(long: DataFrame, length: int) -> DataFrame:
+    """(key, bytes, runs) for every different text (key, bytes) that holds a repeated string; runs (at, stop) are where those start.
 
-    ``key`` is ``text_key`` of the text, ``kept`` the bytes left of its UTF-8 form, ``n_spans`` the number of removed
-    stretches.  Strings are judged on the texts as given.  A text that occurs twice repeats as a whole, and takes
-    part once in the comparison with others.  Texts shorter than ``length`` bytes lose nothing, and a repeated stretch
-    of fewer than ``least_words`` words stays.
+    No text may be shorter than ``length``.  One that occurs twice repeats as a whole, and takes part once in the
+    comparison with others.
     """
-    shared_dir(docs.sparkSession)
-    long = docs.where(F.octet_length(text) >= length).select(text_key(F.col(text)).alias("key"), F.col(text).cast("binary").alias("bytes"))
     texts = long.groupBy("key").agg(F.first("bytes").alias("bytes"), F.count(F.lit(1)).alias("copies"))
     anchors = long.select("key", anchor_counts(F.col("bytes"), length).alias("anchors")).dropDuplicates(["key"]).select("key", F.inline("anchors")).checkpoint()
     # from its checkpoint this joins by a plain exchange, so that a frequent anchor's rows can be split over tasks
@@ -343,16 +346,76 @@ def shortened_texts(docs: DataFrame, text: str = "text", length: int = LENGTH, l
     whole = F.array(F.struct(F.lit(0).alias("at"), (F.length("bytes") - length + 1).alias("stop")))
     runs = found.groupBy("key").agg(F.collect_list(F.struct("at", "stop")).alias("runs"))
     covered = held.select("key", "bytes", "copies").join(runs, "key", "left").withColumn("runs", F.when(F.col("copies") > 1, whole).otherwise(F.col("runs")))
-    return covered.where(F.col("runs").isNotNull()).select("key", without_covered(F.col("bytes"), F.col("runs"), length, least_words).alias("r")).select("key", "r.*")
+    return covered.where(F.col("runs").isNotNull()).select("key", "bytes", "runs")
+
+
+def shortened_texts(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
+    """(key, kept, n_removed, n_spans) for every different text that holds a repeated string of ``length`` bytes.
+
+    ``key`` is ``text_key`` of the text, ``kept`` the bytes left of its UTF-8 form, ``n_spans`` the number of removed
+    stretches.  Strings are judged on the texts as given.  Texts shorter than ``length`` bytes lose nothing.
+    """
+    shared_dir(docs.sparkSession)
+    long = docs.where(F.octet_length(text) >= length).select(text_key(F.col(text)).alias("key"), F.col(text).cast("binary").alias("bytes"))
+    return repeated_runs(long, length).select("key", without_covered(F.col("bytes"), F.col("runs"), length).alias("r")).select("key", "r.*")
+
+
+@F.arrow_udf(T.BinaryType())
+def word_codes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Each text with eight bytes for every word; words stand between white space."""
+    scanner = WordScanner(printed_bytes())
+    for texts in batches:
+        out = []
+        for _, _, words, counts in scanner.texts(values(texts)):
+            out += [part.tobytes() for part in np.split(words, np.cumsum(counts)[:-1])]
+        yield pa.array(out, pa.binary())
+
+
+def without_words(texts: Column, runs: Column, words: int) -> Column:
+    """Each text without the passages whose codes start in the given runs, and without the white space around them."""
+
+    @F.pandas_udf(T.StringType())
+    def cut(texts: pd.Series, runs: pd.Series) -> pd.Series:
+        printed, out = printed_bytes() != 0, []
+        for text, found in zip(texts, runs):
+            if text is None:
+                out.append(None)
+                continue
+            data = text.encode()
+            edges = np.flatnonzero(np.diff(printed[np.frombuffer(data, np.uint8)], prepend=False, append=False))
+            begins, ends = np.append(edges[::2], len(data)), np.append(0, edges[1::2])
+            kept, at = [], 0
+            for first, stop in stretches(found, 8 * words):
+                kept.append(data[at : ends[-(-first // 8)]])
+                at = begins[stop // 8]
+            out.append(b"".join([*kept, data[at:]]).decode())
+        return pd.Series(out, dtype=object)
+
+    return cut(texts, runs)
+
+
+def without_repeated_passages(docs: DataFrame, text: str = "text", words: int = 51) -> DataFrame:
+    """``docs`` without passages of at least ``words`` words that occur more than once in the texts; all rows stay.
+
+    Passages are equal if their words are, whatever white space lies between; that around a passage goes with it.
+    Of two equal texts both lose everything.  Null stays null, and shorter texts lose nothing.
+    """
+    shared_dir(docs.sparkSession)
+    coded = docs.select(text_key(F.col(text)).alias("key"), word_codes(text).alias("bytes")).where(F.length("bytes") >= 8 * words)
+    packed = pack(docs, text=F.col(text), key=text_key(F.col(text)))
+    joined = packed.join(repeated_runs(coded, 8 * words).select("key", "runs"), "key", "left")
+    repeats = F.col("runs").isNotNull()
+    left = F.when(repeats, without_words(F.when(repeats, F.col("text")), F.col("runs"), words)).otherwise(F.col("text"))
+    return unpack(joined, docs.columns, **{text: left}).select(*docs.columns)
 
 
-def without_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, least_words: int = 0) -> DataFrame:
+def without_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
     """``docs`` with the repeated strings of ``length`` bytes removed from the texts; all rows stay.
 
     Where a removed stretch ends within a character, what is left of the character goes too.  Null stays null.
     """
     packed = pack(docs, text=F.col(text), key=text_key(F.col(text)))
-    joined = packed.join(shortened_texts(docs, text, length, least_words), "key", "left")
+    joined = packed.join(shortened_texts(docs, text, length), "key", "left")
     left = F.when(F.col("kept").isNull(), F.col("text")).otherwise(readable("kept"))
     return unpack(joined, docs.columns, **{text: left}).select(*docs.columns)
 
@@ -364,6 +427,8 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     short = shortened_texts(docs).select("key", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
     told = docs.select("doc_id", text_key(F.col("text")).alias("key"), F.length(whole).cast("long").alias("n_bytes"), F.sha2(whole, 256).alias("whole_sha256"))
     none = F.lit(0).cast("long")
+    removed = F.coalesce("n_removed", none)
     return told.join(short, "key", "left").select(
-        "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"), F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256")
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"), F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"),
+        (F.col("n_bytes") - removed).alias("n_kept"),
     )

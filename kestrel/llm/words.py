@@ -54,11 +54,16 @@ def cut(text: bytes, size: int = BLOCK) -> Iterator[bytes]:
     yield text[at:]
 
 
+def printed_bytes() -> np.ndarray:
+    """For each byte itself, white space 0: then a word is whatever stands between white space."""
+    return np.array([0 if chr(b) in " \t\n\v\f\r" else b for b in range(256)], dtype=np.uint8)
+
+
 class WordScanner:
-    """Hashes words; one per task."""
+    """Hashes words; one per task.  ``table`` has what each byte counts as, 0 for those between words."""
 
-    def __init__(self):
-        self.table = word_bytes()
+    def __init__(self, table: np.ndarray | None = None):
+        self.table = word_bytes() if table is None else table
         self.up = self.down = np.ones(1, dtype=np.uint64)
 
     def scan(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -54,3 +54,24 @@ def test_texts_are_cut_and_all_rows_stay(spark):
     assert out.columns == docs.columns
     assert sorted((r.doc_id, r.text) for r in out.where("text is not null").collect()) == [(1, ""), (2, " end"), (4, "short"), (4, "short")]
     assert repeats.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_passages_of_words_equal_plain_search(spark):
+    rng = random.Random(9)
+    text = lambda n: [rng.choice(["the", "old", "é", "town", "x1", "market,"]) + str(rng.randrange(40)) for _ in range(n)]
+    common = text(70)
+    texts = [text(rng.randrange(80)) + common[rng.randrange(15) : 70 - rng.randrange(15)] + text(rng.randrange(60)) for _ in range(40)] + [["a"] * 50, ["a"] * 51, ["b"] * 52, []]
+    seen = {}
+    for words in texts:
+        for i in range(len(words) - 50):
+            seen[tuple(words[i : i + 51])] = seen.get(tuple(words[i : i + 51]), 0) + 1
+    expected = []
+    for words in texts:
+        gone = {j for i in range(len(words) - 50) if seen[tuple(words[i : i + 51])] > 1 for j in range(i, i + 51)}
+        expected.append([w for j, w in enumerate(words) if j not in gone])
+    rows = [(i, rng.choice([" ", "\n ", "\t"]).join(words)) for i, words in enumerate(texts)] + [(len(texts), None)]
+    left = {r.doc_id: r.text for r in repeats.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()}
+    assert left.pop(len(texts)) is None
+    # words on both sides of a removed passage touch
+    assert {i: "".join(t.split()) for i, t in left.items()} == {i: "".join(words) for i, words in enumerate(expected)}
+    assert sum(len(w) for w in expected) < sum(len(w) for w in texts)
