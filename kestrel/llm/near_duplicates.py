@@ -34,7 +34,7 @@ SHINGLE = 5
 #: 20 bands of 4 components find a pair of similarity 0.8 with probability 0.99997.
 BANDS, ROWS = 20, 4
 #: Texts that a text meets at one of its rare runs in one turn.
-MET = 4
+MET = 16
 #: A prime, so that any step visits all components; the last one is not used in bands.
 COMPONENTS = 83
 ITEM_BITS = 24
@@ -228,8 +228,9 @@ def duplicate_groups(docs: DataFrame, document_id: str = "doc_id", text: str = "
         found = similar(meetings(rare, stars.toDF("node", "group"), threshold, turn), sets, threshold).checkpoint()
         if found.isEmpty():
             break
-        links = links.unionByName(found).checkpoint()
-        stars = component_stars(links)
+        # what is known counts as one link a text, which leaves few rounds to find what is new
+        known = stars.toDF("src", "dst").where("src != dst")
+        stars = component_stars(known.unionByName(found).checkpoint())
 
     grouped = signed.select("key", "id", "node").join(stars.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     # from its checkpoint this joins by a plain exchange, so that a large group's rows can be split over tasks
