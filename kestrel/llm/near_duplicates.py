@@ -15,6 +15,7 @@ similarity of their runs is high enough, and linked texts form a group.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -162,7 +163,7 @@ def meetings(rare: DataFrame, groups: DataFrame, threshold: float, turn: int) ->
     The others are drawn for each run and turn, first a group, then one of its texts, so that a large group does not
     hide small ones.  However many texts share a run, their pairs grow in step with them.
     """
-    placed = rare.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    placed = rare.join(groups, "node")
     drawn = lambda k: F.min(F.struct(F.xxhash64(F.lit(MET * turn + k), "group").alias("g"), F.xxhash64(F.lit(MET * turn + k), "node").alias("t"), "node", "group", "n", "place"))
     others = placed.groupBy("run").agg(F.count(F.lit(1)).alias("members"), F.array_distinct(F.array(*[drawn(k) for k in range(MET)])).alias("others"))
     met = placed.join(others.where("members > 1").checkpoint(), "run").select("node", "group", "n", "place", F.explode("others").alias("o"))
@@ -179,6 +180,23 @@ def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return with_b.where(possible).where(jaccard("runs_a", "runs_b") >= threshold).select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
+def followed(groups: DataFrame, steps: int) -> DataFrame:
+    """``groups`` (node, group) with each group replaced by the group of the text it is named after, ``steps`` times."""
+    for _ in range(steps):
+        groups = groups.join(groups.toDF("group", "next"), "group", "left").select("node", F.coalesce("next", "group").alias("group"))
+    return groups
+
+
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, group) after each group that ``links`` join to smaller ones has taken the name of the smallest.
+
+    Texts of one name belong together, but a long row of linked groups needs several turns to get one name.
+    """
+    ends = links.join(groups.toDF("src", "group_a"), "src").join(groups.toDF("dst", "group_b"), "dst")
+    smaller = ends.groupBy(F.greatest("group_a", "group_b").alias("group")).agg(F.min(F.least("group_a", "group_b")).alias("smaller")).checkpoint()
+    return groups.join(smaller, "group", "left").select("node", F.coalesce("smaller", "group").alias("group")).checkpoint()
+
+
 def document_key(document_id: Column, text: Column) -> Column:
     """Tells documents apart by id and text; equal rows share a key."""
     return F.md5(F.concat(F.coalesce(document_id.cast("string"), F.lit("")), F.lit("\0"), F.coalesce(text, F.lit(""))).cast("binary"))
@@ -209,28 +227,29 @@ def duplicate_groups(docs: DataFrame, document_id: str = "doc_id", text: str = "
 
     # most texts of a group share a head; the other heads are compared where that leaves groups apart
     nearest = pairs.groupBy("a").agg(F.min("b").alias("b"))
-    links = similar(nearest, sets, threshold).checkpoint()
-    stars = component_stars(links)
-    a, b = stars.toDF("a", "group_a"), stars.toDF("b", "group_b")
+    links = [similar(nearest, sets, threshold).checkpoint()]
+    # a head is smaller than its texts, so following heads leads to the smallest; groups cut short cost comparisons, not links
+    headed = sets.select("node").join(links[0].toDF("node", "group"), "node", "left").select("node", F.coalesce("group", "node").alias("group"))
+    groups = followed(headed.checkpoint(), 2).checkpoint()
     apart = (
-        pairs.join(nearest, ["a", "b"], "left_anti").join(a, "a", "left").join(b, "b", "left")
-        .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
+        pairs.join(nearest, ["a", "b"], "left_anti").join(groups.toDF("a", "group_a"), "a").join(groups.toDF("b", "group_b"), "b")
+        .where("group_a != group_b").select("a", "b")
     )
-    links = links.unionByName(similar(apart, sets, threshold)).checkpoint()
-    stars = component_stars(links)
+    links.append(similar(apart, sets, threshold).checkpoint())
+    groups = merged(groups, links[-1])
 
     # in a bucket of two, the pair has been compared
-    placed = met.where("members > 2").join(stars.toDF("node", "group"), "node", "left").select("bucket", "node", F.coalesce("group", "node").alias("group"))
+    placed = met.where("members > 2").join(groups, "node").select("bucket", "node", "group")
     several = placed.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("greatest")).where("least != greatest").select("bucket")
     divided = placed.join(several, "bucket").select("node", "group").distinct().join(sets, "node").select("node", "group", "runs").checkpoint()
-    rare = rare_runs(divided, threshold)
+    rare, groups = rare_runs(divided, threshold), divided.select("node", "group")
     for turn in count():
-        found = similar(meetings(rare, stars.toDF("node", "group"), threshold, turn), sets, threshold).checkpoint()
+        found = similar(meetings(rare, groups, threshold, turn), sets, threshold).checkpoint()
         if found.isEmpty():
             break
-        # what is known counts as one link a text, which leaves few rounds to find what is new
-        known = stars.toDF("src", "dst").where("src != dst")
-        stars = component_stars(known.unionByName(found).checkpoint())
+        links.append(found)
+        groups = merged(groups, found)
+    stars = component_stars(reduce(DataFrame.unionByName, links))
 
     grouped = signed.select("key", "id", "node").join(stars.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     # from its checkpoint this joins by a plain exchange, so that a large group's rows can be split over tasks
