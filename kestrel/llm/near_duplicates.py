@@ -163,17 +163,21 @@ def meetings(rare: DataFrame, groups: DataFrame, threshold: float, turn: int) ->
     The others are drawn for each run and turn, first a group, then one of its texts, so that a large group does not
     hide small ones.  However many texts share a run, their pairs grow in step with them.
     """
-    placed = rare.join(groups, "node")
+    placed = rare.join(groups.hint("merge"), "node")
     drawn = lambda k: F.min(F.struct(F.xxhash64(F.lit(MET * turn + k), "group").alias("g"), F.xxhash64(F.lit(MET * turn + k), "node").alias("t"), "node", "group", "n", "place"))
     others = placed.groupBy("run").agg(F.count(F.lit(1)).alias("members"), F.array_distinct(F.array(*[drawn(k) for k in range(MET)])).alias("others"))
-    met = placed.join(others.where("members > 1").checkpoint(), "run").select("node", "group", "n", "place", F.explode("others").alias("o"))
+    met = placed.join(others.where("members > 1").checkpoint().hint("merge"), "run").select("node", "group", "n", "place", F.explode("others").alias("o"))
     follow = F.least(F.col("n") - F.col("place"), F.col("o.n") - F.col("o.place")) + 1
     possible = (F.col("group") != F.col("o.group")) & (follow >= threshold / (1 + threshold) * (F.col("n") + F.col("o.n")) - 1e-6)
     return met.where(possible).select(F.least("node", "o.node").alias("a"), F.greatest("node", "o.node").alias("b")).distinct()
 
 
 def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose exact similarity reaches the threshold, as edges."""
+    """The pairs (a, b) whose exact similarity reaches the threshold, as edges.
+
+    These joins come in every turn, and what each would broadcast adds up on the driver; so they sort and merge.
+    """
+    sets = sets.hint("merge")
     with_a = pairs.join(sets.select(F.col("node").alias("a"), F.col("runs").alias("runs_a"), F.col("n").alias("n_a")), "a")
     with_b = with_a.join(sets.select(F.col("node").alias("b"), F.col("runs").alias("runs_b"), F.col("n").alias("n_b")), "b")
     possible = F.least("n_a", "n_b") >= threshold * F.greatest("n_a", "n_b")
@@ -192,9 +196,9 @@ def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
 
     Texts of one name belong together, but a long row of linked groups needs several turns to get one name.
     """
-    ends = links.join(groups.toDF("src", "group_a"), "src").join(groups.toDF("dst", "group_b"), "dst")
+    ends = links.join(groups.toDF("src", "group_a").hint("merge"), "src").join(groups.toDF("dst", "group_b").hint("merge"), "dst")
     smaller = ends.groupBy(F.greatest("group_a", "group_b").alias("group")).agg(F.min(F.least("group_a", "group_b")).alias("smaller")).checkpoint()
-    return groups.join(smaller, "group", "left").select("node", F.coalesce("smaller", "group").alias("group")).checkpoint()
+    return groups.join(smaller.hint("merge"), "group", "left").select("node", F.coalesce("smaller", "group").alias("group")).checkpoint()
 
 
 def document_key(document_id: Column, text: Column) -> Column:
