@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.session import run_dir
+from kestrel.session import run_dir, shared_dir
 from kestrel.sources.tables import read_table, spread
 
 #: Uncompressed bytes after which a frame is closed.
@@ -181,10 +181,15 @@ def with_shared_payloads(pages: DataFrame, page_id: str, payload: str, least: in
 
     Pages with the largest id of their payload, several if the id is repeated, keep null, and so do smaller payloads.
     """
-    marked = pages.withColumn("digest", F.when(F.length(payload) >= least, F.sha1(payload)))
-    last = marked.where("digest is not null").groupBy("digest").agg(F.max(page_id).alias("last"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "last")
-    other = ~F.col(page_id).eqNullSafe(F.col("last"))
-    return marked.join(last, "digest", "left").withColumn("original", F.when(other, F.col("last"))).drop("digest", "last")
+    shared_dir(pages.sparkSession)
+    key = F.coalesce(F.col(page_id).cast("string"), F.lit("")).alias("page_key")
+    digest = F.when(F.length(payload) >= least, F.sha1(payload)).alias("digest")
+    digests = pages.select(F.col(page_id).alias("page"), key, digest).where("digest is not null")
+    # from its checkpoint this joins by a plain exchange, so that the pages of a frequent payload can be split over tasks
+    last = digests.groupBy("digest").agg(F.max("page").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n").checkpoint()
+    others = digests.join(last, "digest").where(~F.col("page").eqNullSafe(F.col("original"))).select("page_key", "digest", "original").distinct()
+    # payloads move by page, so copies of one are spread evenly
+    return pages.select("*", key, digest).join(others, ["page_key", "digest"], "left").drop("page_key", "digest")
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
