@@ -78,15 +78,15 @@ class NgramReader:
 def learn_languages(docs: DataFrame, text: str, lang: str, most_texts: int = 5_000, smoothing: float = 0.5) -> dict[str, np.ndarray]:
     """Log-probabilities of the buckets for every language named in ``lang``.
 
-    At most about ``most_texts`` texts of each language are read, chosen by a hash of their rows.  Rows without
-    text or language teach nothing.
+    At most about ``most_texts`` texts of each language are read, chosen by a hash of the text; copies of a text
+    count once.  Rows without text or language teach nothing.
     """
     rows = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     shares = [c for r in rows.groupBy(lang).count().collect() for c in (F.lit(r[0]), F.lit(most_texts / r[1]))]
     if not shares:
         return {}
-    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 30)) / float(1 << 30)
-    sample = rows.where(draw < F.create_map(*shares)[F.col(lang)]).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    draw = F.pmod(F.xxhash64(text), F.lit(1 << 30)) / float(1 << 30)
+    sample = rows.where(draw < F.create_map(*shares)[F.col(lang)]).select(F.col(lang).alias("lang"), F.col(text).alias("text")).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, totals = NgramReader(), {}
@@ -113,7 +113,7 @@ def learn_languages(docs: DataFrame, text: str, lang: str, most_texts: int = 5_0
 def identify_language(spark: SparkSession, text: Column, languages: dict[str, np.ndarray]) -> Column:
     """A struct (lang, score) for each text: the most likely language and its posterior probability.
 
-    Languages are taken as equally likely beforehand.  Null texts, texts without a letter, and all texts if no
+    Languages are taken as equally likely beforehand; if several fit a text equally well, the first by name is told.  Null texts, texts without a letter, and all texts if no
     language is known, are ``und`` with score 0.
     """
     names = list(languages)
