@@ -154,4 +154,4 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = F.col("text")
     sizes = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count(text).alias("words"), F.xxhash64("doc_id", "text").alias("identity")).checkpoint()
     mixed = mix_sources(sizes, cycled_weights(sizes, "source", (3, 1, 2)), F.col("words"), F.col("identity"))
-    return mixed.select("doc_id", "source", "size", "source_size", "target", "taken")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
