@@ -40,3 +40,10 @@ def test_nothing_learned(spark):
     assert languages == {}
     given = spark.createDataFrame([("kala",)], "text string")
     assert given.select(language.identify_language(spark, F.col("text"), languages).alias("t")).first().t.lang == "und"
+
+
+def test_copies_teach_once(spark):
+    rows = [("en", "the house by the river"), ("de", "das Haus am Fluss")]
+    learn = lambda texts: language.learn_languages(spark.createDataFrame(texts, "lang string, text string"), "text", "lang")
+    once, often = learn(rows), learn(rows * 20)
+    assert once.keys() == often.keys() and all((once[k] == often[k]).all() for k in once)

@@ -68,3 +68,13 @@ def test_damage_is_noticed(tmp_path):
 def test_no_pages(spark, tmp_path):
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
     assert archived(spark, tmp_path) == []
+
+
+def test_originals_of_shared_payloads(spark):
+    big, small = b"x" * 2000, b"y" * 10
+    rows = [(n, big) for n in range(50)] + [(49, big), (None, big), (60, small), (61, small), (70, big + b"z"), (70, big)]
+    pages = spark.createDataFrame(rows, "number long, payload binary")
+    told = warc.with_shared_payloads(pages, "number", "payload")
+    assert told.columns == ["number", "payload", "original"]
+    expected = [(n, len(p), 70 if p == big and n != 70 else None) for n, p in rows]
+    assert sorted(((r.number, len(r.payload), r.original) for r in told.collect()), key=str) == sorted(expected, key=str)
