@@ -6,17 +6,15 @@ would be later than all that are kept.  Two texts agree in a component with thei
 
 Texts with the same runs count as one.  The others meet in buckets of four equal components.  Each text is first
 compared with the first one of its buckets, which links most texts of a group.  Where a bucket's texts are still in
-several groups, as texts made from one template are, they meet again at their rarest runs: similar texts of two
-groups must share one of those, and texts that have only the template in common rarely do.  At each of these runs a text
-meets a few of the others, in turns that go on as long as they link groups.  Pairs are kept if the exact Jaccard
-similarity of their runs is high enough, and linked texts form a group.
+several groups, as texts made from one template are, all of them meet again at their rarest runs: similar texts of two
+groups must share one of those, and texts that have only the template in common rarely do.  Pairs are kept if the exact
+Jaccard similarity of their runs is high enough, and linked texts form a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -34,8 +32,6 @@ from kestrel.sources.tables import read_table, spread
 SHINGLE = 5
 #: 20 bands of 4 components find a pair of similarity 0.8 with probability 0.99997.
 BANDS, ROWS = 20, 4
-#: Texts that a text meets at one of its rare runs in one turn.
-MET = 16
 #: A prime, so that any step visits all components; the last one is not used in bands.
 COMPONENTS = 83
 ITEM_BITS = 24
@@ -157,25 +153,29 @@ def rare_runs(texts: DataFrame, threshold: float) -> DataFrame:
     return early.select("r.run", "node", "n", (F.col("n") - F.col("size") + 1 + F.col("at")).alias("place")).where(F.col("place") <= last).checkpoint()
 
 
-def meetings(rare: DataFrame, groups: DataFrame, threshold: float, turn: int) -> DataFrame:
-    """(a, b): each text with a few others that share one of its rare runs, are in other groups and can reach the threshold.
+def candidates(rare: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """(a, b): all pairs of texts that share one of their rare runs, are in other groups and can reach the threshold.
 
-    The others are drawn for each run and turn, first a group, then one of its texts, so that a large group does not
-    hide small ones.  However many texts share a run, their pairs grow in step with them.
+    At the first run that two similar texts share, enough runs follow in both.  The one with fewer runs has its share
+    of them nearer to its start than the other needs, so only such places of it are joined to the others' rare runs.
+    A run of a template, which stands behind the texts' own ones, then brings no pairs, however many texts have it.
     """
-    placed = rare.join(groups.hint("merge"), "node")
-    drawn = lambda k: F.min(F.struct(F.xxhash64(F.lit(MET * turn + k), "group").alias("g"), F.xxhash64(F.lit(MET * turn + k), "node").alias("t"), "node", "group", "n", "place"))
-    others = placed.groupBy("run").agg(F.count(F.lit(1)).alias("members"), F.array_distinct(F.array(*[drawn(k) for k in range(MET)])).alias("others"))
-    met = placed.join(others.where("members > 1").checkpoint().hint("merge"), "run").select("node", "group", "n", "place", F.explode("others").alias("o"))
-    follow = F.least(F.col("n") - F.col("place"), F.col("o.n") - F.col("o.place")) + 1
-    possible = (F.col("group") != F.col("o.group")) & (follow >= threshold / (1 + threshold) * (F.col("n") + F.col("o.n")) - 1e-6)
-    return met.where(possible).select(F.least("node", "o.node").alias("a"), F.greatest("node", "o.node").alias("b")).distinct()
+    share = threshold / (1 + threshold)
+    placed = rare.join(groups.hint("merge"), "node").select("run", "node", "group", "n", (F.col("n") - F.col("place") + 1).alias("left"))
+    # from its checkpoint this joins by a plain exchange, so that a frequent run's rows can be split over tasks
+    placed = placed.checkpoint()
+    shorter = placed.where(F.col("left") >= 2 * share * F.col("n") - 1e-6).toDF("run", "a", "group_a", "n_a", "left_a")
+    possible = (
+        (F.struct("n_a", "a") < F.struct("n", "node")) & (F.col("group_a") != F.col("group"))
+        & (F.least("left_a", "left") >= share * (F.col("n_a") + F.col("n")) - 1e-6)
+    )
+    return shorter.hint("merge").join(placed, "run").where(possible).select("a", F.col("node").alias("b")).distinct()
 
 
 def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose exact similarity reaches the threshold, as edges.
 
-    These joins come in every turn, and what each would broadcast adds up on the driver; so they sort and merge.
+    Several of these joins follow each other, and what each would broadcast adds up on the driver; so they sort and merge.
     """
     sets = sets.hint("merge")
     with_a = pairs.join(sets.select(F.col("node").alias("a"), F.col("runs").alias("runs_a"), F.col("n").alias("n_a")), "a")
@@ -246,13 +246,8 @@ def duplicate_groups(docs: DataFrame, document_id: str = "doc_id", text: str = "
     placed = met.where("members > 2").join(groups, "node").select("bucket", "node", "group")
     several = placed.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("greatest")).where("least != greatest").select("bucket")
     divided = placed.join(several, "bucket").select("node", "group").distinct().join(sets, "node").select("node", "group", "runs").checkpoint()
-    rare, groups = rare_runs(divided, threshold), divided.select("node", "group")
-    for turn in count():
-        found = similar(meetings(rare, groups, threshold, turn), sets, threshold).checkpoint()
-        if found.isEmpty():
-            break
-        links.append(found)
-        groups = merged(groups, found)
+    rare = rare_runs(divided, threshold)
+    links.append(similar(candidates(rare, divided.select("node", "group"), threshold), sets, threshold))
     stars = component_stars(reduce(DataFrame.unionByName, links))
 
     grouped = signed.select("key", "id", "node").join(stars.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
