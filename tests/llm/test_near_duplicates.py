@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import numpy as np
@@ -49,6 +50,13 @@ def test_pairs_inside_a_template_family(spark):
     assert classes(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)) == expected
 
 
+def test_all_texts_that_share_a_rare_run_are_compared(spark):
+    rare = spark.createDataFrame([(7, node, 10 + node % 2, 1) for node in range(100)], "run int, node long, n int, place int")
+    groups = spark.createDataFrame([(node, max(node, 1)) for node in range(100)], "node long, group long")
+    met = {tuple(sorted((r.a, r.b))) for r in near_duplicates.candidates(rare, groups, 0.8).collect()}
+    assert met == set(itertools.combinations(range(100), 2)) - {(0, 1)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_tables_equal_plain_comparison(spark, data_root, folder):
     docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")
