@@ -91,10 +91,12 @@ def tf_idf(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
     """tf × ln((N + 1) / (df + 1)) for every (document, term); N counts documents with text.
 
     Term frequencies are one aggregate on (doc, term); document frequencies a second aggregate on the
-    result, joined back on the term.  N is counted first and enters as a constant.
+    result, joined back on the term.  N is counted first and enters as a constant.  Texts move to their document's
+    partition before they are cut into terms, since they are smaller than rows of terms.
     """
     docs = df.where(F.col(text).isNotNull())
     n_docs = docs.count()
+    docs = docs.select(doc_id, text).repartition(doc_id)
     tf = docs.select(doc_id, F.explode(lower_tokens(F.col(text))).alias("term")).groupBy(doc_id, "term").agg(
         F.count(F.lit(1)).alias("tf")
     )

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from kestrel.plans import text
@@ -28,3 +30,10 @@ def test_tokens_edge_cases(spark):
     df = spark.createDataFrame([(" a  b\t\nc ",), ("",), (None,), ("x",)], "t string")
     got = [r[0] for r in df.select(tokens(F.col("t"))).collect()]
     assert got == [["a", "b", "c"], [], [], ["x"]]
+
+
+def test_texts_move_to_their_document_before_they_are_cut_into_terms(spark):
+    docs = spark.createDataFrame([(1, "a b a"), (1, "b"), (None, "a")], "doc_id long, text string")
+    out = text.tf_idf(docs)
+    assert sorted((r.doc_id or 0, r.term, r.tf, r.df) for r in out.collect()) == [(0, "a", 1, 2), (1, "a", 2, 2), (1, "b", 2, 1)]
+    assert not re.search(r"hashpartitioning\(doc_id#\d+L?, term#", out._jdf.queryExecution().executedPlan().toString())
