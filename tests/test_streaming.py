@@ -10,7 +10,7 @@ import pytest
 
 from kestrel.operators.vectors import clean_points
 from kestrel.plans import telemetry, text
-from kestrel.streaming import ingest, learners, scoring, visits
+from kestrel.streaming import ingest, learners, runner, scoring, visits
 from kestrel.streaming import text as stext
 from tests.oracle import assert_same, spark_rows
 
@@ -270,3 +270,12 @@ def test_batch_log_after_a_stop(spark, sf, tmp_path):
     assert len(log) == 3 and log.events.sum() == len(landing.whole)
     arrived = landing.whole["ingest_time"].to_pandas().dt.tz_localize(None)
     assert (log.first_ingest.min(), log.last_ingest.max()) == (arrived.min(), arrived.max())
+
+
+def test_small_files_share_a_batch_when_their_number_is_open(spark, tmp_path):
+    spark.range(30).repartition(3).write.parquet(f"{tmp_path}/t.parquet")
+    for files, batches in ((None, 1), (1, 3)):
+        out = f"{tmp_path}/out-{files}"
+        runner.run(runner.table_stream(spark, str(tmp_path), "t", files).writeStream.foreachBatch(runner.batch_writer(out)), f"{out}-checkpoint")
+        assert len(runner.batch_ids(spark, out)) == batches
+        assert runner.all_batches(spark, out).count() == 30
