@@ -80,7 +80,7 @@ def grep_by_file(spark, tables_dir, out, checkpoint, needle='HTTP/1.1" 500 ', fi
 
 def stream_grep_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "grep_lines")
-    return grep_by_file(spark, tables_dir, f"{base}/out", f"{base}/checkpoint")
+    return grep_by_file(spark, tables_dir, f"{base}/out", f"{base}/checkpoint", files_per_trigger=None)
 
 
 _TOKENS_SQL = "unnest(list_filter(string_split_regex(coalesce(text, ''), '[ \\t\\r\\n]+'), lambda t: t <> ''))"
