@@ -81,7 +81,7 @@ def running_url_counts(spark, tables_dir, out, checkpoint, files_per_trigger=1)
 def page_view_running_url_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running views per URL; the whole table is re-emitted on every trigger (complete mode)."""
     base = run_dir(spark, "running_url_counts")
-    return running_url_counts(spark, tables_dir, f"{base}/out", f"{base}/checkpoint")
+    return running_url_counts(spark, tables_dir, f"{base}/out", f"{base}/checkpoint", files_per_trigger=None)
 
 
 def user_enrich(spark, tables_dir, out, checkpoint, files_per_trigger=1) -> DataFrame:
