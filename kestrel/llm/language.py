@@ -139,7 +139,8 @@ def identify_language(spark: SparkSession, text: Column, languages: dict[str, np
             told = np.where(known, np.array(names or [UNKNOWN], dtype=object)[best], UNKNOWN)
             yield pa.StructArray.from_arrays([pa.array(told, pa.string()), pa.array(np.where(known, posterior, 0.0))], ["lang", "score"])
 
-    return identify(text)
+    # a filter on the result would otherwise judge every text a second time, in a second Python process
+    return identify.asNondeterministic()(text)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

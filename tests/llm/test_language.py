@@ -47,3 +47,11 @@ def test_copies_teach_once(spark):
     learn = lambda texts: language.learn_languages(spark.createDataFrame(texts, "lang string, text string"), "text", "lang")
     once, often = learn(rows), learn(rows * 20)
     assert once.keys() == often.keys() and all((once[k] == often[k]).all() for k in once)
+
+
+def test_filtered_results_are_judged_once(spark, known, capsys):
+    given = spark.createDataFrame([("kala",), ("?",)], "text string").withColumn("t", language.identify_language(spark, F.col("text"), known))
+    told = given.where(F.col("t.lang") != language.UNKNOWN)
+    assert [r.t.lang for r in told.collect()] == ["aa"]
+    told.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
