@@ -173,3 +173,16 @@ def test_jaccard_recall(spark, sf):
     assert len(pairs) >= 0.8 * len(truth)
     for k, v in pairs.items():
         assert v == pytest.approx(truth[k], abs=1e-12)
+
+
+def test_near_pairs_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(V, "BLOCK_POINTS", 20)
+    rng = np.random.default_rng(4)
+    X, ids = rng.normal(size=(90, 3)), rng.permutation(90)
+    hashes = np.floor(X[:, :2])
+    rows = [(int(i), x.tolist(), h.tolist()) for i, x, h in zip(ids, X, hashes)] * 2  # repeated rows give no further pairs
+    got = V.near_pairs(spark.createDataFrame(rows, "vec_id long, x array<double>, hashes array<double>"), 0.8).toPandas()
+    d = np.sqrt(((X[:, None] - X[None]) ** 2).sum(-1))
+    near = (d <= 0.8) & (hashes[:, None] == hashes[None]).any(-1)
+    truth = {(ids[i], ids[j]): d[i, j] for i, j in zip(*np.nonzero(near)) if ids[i] < ids[j]}
+    assert len(got) == len(truth) and {(a, b): pytest.approx(x) for a, b, x in got.itertuples(index=False)} == truth
