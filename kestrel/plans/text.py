@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import INTEGER_TOKEN, lower_tokens, safe_bigrams, tokens
+from kestrel.functions.text import INTEGER_TOKEN, lower_tokens, tokens
 from kestrel.sources.tables import read_table, spread
 
 
@@ -53,11 +53,15 @@ SELECT rank::INTEGER AS rank, word, count FROM (
 
 
 def bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Frequency of adjacent lower-cased token pairs within each document."""
-    docs = documents(spark, tables_dir, ("text",)).select(lower_tokens(F.col("text")).alias("t"))
-    return docs.select(F.explode(safe_bigrams(F.col("t"))).alias("bigram")).groupBy("bigram").agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    """Frequency of adjacent lower-cased token pairs within each document.
+
+    Pairs come from the tokens beside themselves moved by one, all in generated code; no token holds a space, so each
+    pair is one bigram.
+    """
+    docs = documents(spark, tables_dir, ("text",)).select(lower_tokens(F.col("text")).alias("t")).where(F.size("t") >= 2)
+    moved = F.slice("t", F.lit(2), F.size("t") - 1)
+    pairs = docs.select(F.inline(F.arrays_zip(F.col("t").alias("a"), moved.alias("b")))).toDF("a", "b").where(F.col("b").isNotNull())
+    return pairs.select(F.concat("a", F.lit(" "), "b").alias("bigram")).groupBy("bigram").agg(F.count(F.lit(1)).alias("count"))
 
 
 BIGRAM_COUNTS_SQL = """

@@ -37,3 +37,8 @@ def test_texts_move_to_their_document_before_they_are_cut_into_terms(spark):
     out = text.tf_idf(docs)
     assert sorted((r.doc_id or 0, r.term, r.tf, r.df) for r in out.collect()) == [(0, "a", 1, 2), (1, "a", 2, 2), (1, "b", 2, 1)]
     assert not re.search(r"hashpartitioning\(doc_id#\d+L?, term#", out._jdf.queryExecution().executedPlan().toString())
+
+
+def test_bigrams_are_made_in_generated_code(spark, sf, capsys):
+    text.bigram_counts(spark, sf).explain()
+    assert "lambda" not in capsys.readouterr().out
