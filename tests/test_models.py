@@ -179,3 +179,15 @@ def test_topics_and_synonyms(spark, sf):
     s = doc_models.word2vec_synonyms(spark, sf).toPandas()
     assert s.word.nunique() == 10 and (s.word != s.synonym).all()
     assert s.similarity.between(-1 - 1e-9, 1 + 1e-9).all()
+
+
+def test_term_counts_are_made_before_the_folds(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(doc_models.CrossValidator, "fit", lambda self, df: fitted.append((self, df)))
+    rows = spark.createDataFrame([(1, "a b b", 1), (2, "", 0)], "doc_id long, text string, label int")
+    monkeypatch.setattr(doc_models, "labelled_documents", lambda *_: rows)
+    doc_models.tuned_text_classifier(spark, "")
+    (cv, counts), = fitted
+    assert len(cv.getEstimatorParamMaps()) == 6
+    first = counts.where("doc_id = 1").first()
+    assert [(first[f"counts_{n}"].size, first[f"counts_{n}"].toArray().sum()) for n in (10, 100, 1000)] == [(10, 3), (100, 3), (1000, 3)]
