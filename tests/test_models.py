@@ -191,3 +191,17 @@ def test_term_counts_are_made_before_the_folds(spark, monkeypatch):
     assert len(cv.getEstimatorParamMaps()) == 6
     first = counts.where("doc_id = 1").first()
     assert [(first[f"counts_{n}"].size, first[f"counts_{n}"].toArray().sum()) for n in (10, 100, 1000)] == [(10, 3), (100, 3), (1000, 3)]
+
+
+def test_topic_fit_infers_topics_once(spark):
+    from pyspark.ml.clustering import LDA
+    from pyspark.ml.linalg import Vectors
+
+    vectors = spark.createDataFrame([(Vectors.sparse(6, [i % 4, i % 4 + 2], [2.0, 1.0]) if i % 5 else Vectors.sparse(6, [0], [3.0]),) for i in range(12)], ["features"]).select("features")
+    lda = LDA(k=2, maxIter=2, seed=1).fit(vectors)
+    perplexity = lda.logPerplexity(vectors)
+
+    class BoundOnly:
+        logLikelihood = staticmethod(lda.logLikelihood)
+
+    assert doc_models.topic_fit(BoundOnly, vectors)["log_perplexity"] == pytest.approx(perplexity, rel=1e-9)
