@@ -7,7 +7,9 @@ would be later than all that are kept.  Two texts agree in a component with thei
 Texts with the same runs count as one.  The others meet in buckets of four equal components.  Each text is first
 compared with the first one of its buckets, which links most texts of a group.  Where a bucket's texts are still in
 several groups, as texts made from one template are, all of them meet again at their rarest runs: similar texts of two
-groups must share one of those, and texts that have only the template in common rarely do.  Pairs are kept if the exact
+groups must share one of those, and texts that have only the template in common rarely do.  Where few texts share such
+a run, their pairs are compared.  Texts joined by runs that more of them share are a family, which is compared in
+blocks: a task finds what connects the texts of two blocks and never lists their pairs.  Texts are linked if the exact
 Jaccard similarity of their runs is high enough, and linked texts form a group.
 """
 
@@ -35,6 +37,10 @@ BANDS, ROWS = 20, 4
 #: A prime, so that any step visits all components; the last one is not used in bands.
 COMPONENTS = 83
 ITEM_BITS = 24
+#: Texts that share a rare run and are still compared pair by pair.
+FEW = 8
+#: Texts of a family's block, and bytes of their runs.
+BLOCK_TEXTS, BLOCK_BYTES = 1_000, 2_000_000
 SIGNATURE = T.StructType().add("runs_id", T.BinaryType()).add("n_runs", T.IntegerType()).add("bands", T.ArrayType(T.LongType()))
 
 
@@ -109,15 +115,13 @@ def signature(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 @F.arrow_udf(T.BinaryType())
 def shingle_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The distinct runs of each text as sorted 32-bit hashes."""
+    """The distinct runs of each text as sorted 32-bit hashes, handed on some texts at a time to keep a task's memory small."""
     scanner = WordScanner()
     for texts in batches:
-        out = []
         for begin, stop, words, counts in scanner.texts(values(texts)):
             owners, items, _ = weighted_shingles(words, counts)
             parts = np.split((items >> np.uint64(32)).astype(np.uint32), np.searchsorted(owners, np.arange(1, stop - begin)))
-            out += [np.unique(p).tobytes() for p in parts]
-        yield pa.array(out, pa.binary())
+            yield pa.array([np.unique(p).tobytes() for p in parts], pa.binary())
 
 
 @F.pandas_udf(T.DoubleType())
@@ -172,6 +176,64 @@ def candidates(rare: DataFrame, groups: DataFrame, threshold: float) -> DataFram
     return shorter.hint("merge").join(placed, "run").where(possible).select("a", F.col("node").alias("b")).distinct()
 
 
+def connecting_links(sets: list[bytes], threshold: float) -> list[tuple[int, int]]:
+    """Similar pairs of shingle sets, only as many as connect what all similar pairs connect.
+
+    Runs that many sets hold are counted by a matrix product, the others by the lists of their holders.
+    """
+    n = len(sets)
+    sizes = np.array([len(s) // 4 for s in sets])
+    owners = np.repeat(np.arange(n), sizes)
+    _, which, times = np.unique(np.frombuffer(b"".join(sets), np.uint32), return_inverse=True, return_counts=True)
+    frequent = times > n // 8
+    often, rare = frequent[which], (times > 1) & ~frequent
+    held = np.zeros((n, int(frequent.sum())), dtype=np.float32)
+    held[owners[often], (np.cumsum(frequent) - 1)[which[often]]] = 1
+    shared = held @ held.T
+    owners, which = owners[rare[which]], (np.cumsum(rare) - 1)[which[rare[which]]]
+    holders = np.split(owners[np.argsort(which, kind="stable")], np.cumsum(np.bincount(which, minlength=int(rare.sum())))[:-1])
+    own = np.split(which, np.searchsorted(owners, np.arange(1, n)))
+
+    links, waiting = [], np.ones(n, dtype=bool)
+    for start in range(n):
+        reached = [start] if waiting[start] else []
+        waiting[start] = False
+        while reached:
+            at = reached.pop()
+            both = shared[at] + np.bincount(np.concatenate([holders[run] for run in own[at]] or [own[at]]), minlength=n)
+            found = np.flatnonzero(waiting & (both / np.maximum(1, sizes[at] + sizes - both) >= threshold))
+            waiting[found] = False
+            links += [(at, other) for other in found]
+            reached += found.tolist()
+    return links
+
+
+def family_links(rare: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Edges that connect all similar texts among those that share runs of ``rare`` (run, node).
+
+    Texts that such runs join, directly or through others, are a family.  It is dealt to blocks of bounded size, and a
+    task takes two of them, so that families of any size are compared by many tasks.
+    """
+    heads = rare.groupBy("run").agg(F.min("node").alias("dst"))
+    stars = component_stars(rare.join(heads.hint("merge"), "run").select(F.col("node").alias("src"), "dst"))
+    named = rare.select("node").distinct().join(stars.withColumnRenamed("id", "node").hint("merge"), "node", "left")
+    members = named.select("node", F.coalesce("component", "node").alias("family")).join(sets.select("node", "runs").hint("merge"), "node").checkpoint()
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum(F.length("runs")) / BLOCK_BYTES)).cast("int")
+    sized = members.groupBy("family").agg(blocks.alias("blocks")).checkpoint()
+    dealt = members.join(sized, "family").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    # two blocks are compared as one, which covers the pairs inside each
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block")))
+    met = dealt.select("family", "block", "node", "runs", F.explode(others).alias("other"))
+
+    def compare(texts: pd.DataFrame) -> pd.DataFrame:
+        links = np.array(connecting_links(texts["runs"].tolist(), threshold), dtype=np.int64).reshape(-1, 2)
+        nodes = texts["node"].to_numpy()
+        return pd.DataFrame({"src": nodes[links[:, 0]], "dst": nodes[links[:, 1]]})
+
+    pairs = met.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).select("family", "low", "high", "node", "runs")
+    return pairs.groupBy("family", "low", "high").applyInPandas(compare, "src binary, dst binary")
+
+
 def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose exact similarity reaches the threshold, as edges.
 
@@ -247,7 +309,10 @@ def duplicate_groups(docs: DataFrame, document_id: str = "doc_id", text: str = "
     several = placed.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("greatest")).where("least != greatest").select("bucket")
     divided = placed.join(several, "bucket").select("node", "group").distinct().join(sets, "node").select("node", "group", "runs").checkpoint()
     rare = rare_runs(divided, threshold)
-    links.append(similar(candidates(rare, divided.select("node", "group"), threshold), sets, threshold))
+    held = rare.join(rare.groupBy("run").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1").checkpoint(), "run").checkpoint()
+    few = held.where(F.col("holders") <= FEW).drop("holders")
+    links.append(similar(candidates(few, divided.select("node", "group"), threshold), sets, threshold))
+    links.append(family_links(held.where(F.col("holders") > FEW).select("run", "node"), divided, threshold))
     stars = component_stars(reduce(DataFrame.unionByName, links))
 
     grouped = signed.select("key", "id", "node").join(stars.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -57,6 +57,34 @@ def test_all_texts_that_share_a_rare_run_are_compared(spark):
     assert met == set(itertools.combinations(range(100), 2)) - {(0, 1)}
 
 
+def test_a_family_is_connected_without_listing_its_pairs(spark, monkeypatch):
+    """Sets that differ from a common one in 0 to 24 of 200 runs; those that differ most are linked to few others."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 50)
+    rng = np.random.default_rng(5)
+    sets = []
+    for n in range(300):
+        own = np.arange(200)
+        own[rng.choice(200, n % 25, replace=False)] = 1000 * (n + 1) + np.arange(n % 25)
+        sets.append(set(own.tolist()))
+    nodes = [n.to_bytes(2) for n in range(300)]
+    texts = spark.createDataFrame([(node, np.array(sorted(s), np.uint32).tobytes()) for node, s in zip(nodes, sets)], "node binary, runs binary")
+    links = near_duplicates.family_links(spark.createDataFrame([(7, node) for node in nodes], "run int, node binary"), texts, 0.8).collect()
+    linked = [(int.from_bytes(r.src), int.from_bytes(r.dst)) for r in links]
+    alike = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8
+    pairs = [p for p in itertools.combinations(range(300), 2) if alike(*p)]
+    assert all(alike(a, b) for a, b in linked)
+    assert components(300, linked) == components(300, pairs)
+    assert len(linked) < 300 * 6 < len(pairs)
+
+
+def components(n, links):
+    group = list(range(n))
+    for a, b in links:
+        low, high = sorted((group[a], group[b]))
+        group = [low if g == high else g for g in group]
+    return group
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_tables_equal_plain_comparison(spark, data_root, folder):
     docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")
