@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +76,10 @@ def test_passages_of_words_equal_plain_search(spark):
     # words on both sides of a removed passage touch
     assert {i: "".join(t.split()) for i, t in left.items()} == {i: "".join(words) for i, words in enumerate(expected)}
     assert sum(len(w) for w in expected) < sum(len(w) for w in texts)
+
+
+def test_word_codes_are_handed_on_some_at_a_time():
+    texts = pa.array([f"word{i} " * 30_000 for i in range(12)] + [None, "", "a b"])
+    parts = [part for part in repeats.word_codes.func(iter([texts]))]
+    assert [len(code) for part in parts for code in part.to_pylist()] == [240_000] * 12 + [0, 0, 16]
+    assert max(part.nbytes for part in parts) < sum(part.nbytes for part in parts) / 3
