@@ -83,3 +83,25 @@ def test_word_codes_are_handed_on_some_at_a_time():
     parts = [part for part in repeats.word_codes.func(iter([texts]))]
     assert [len(code) for part in parts for code in part.to_pylist()] == [240_000] * 12 + [0, 0, 16]
     assert max(part.nbytes for part in parts) < sum(part.nbytes for part in parts) / 3
+
+
+def built_pieces(spark, groups, copies):
+    """For each group some equal pieces of one string of 64 bytes, dealt over 8 partitions."""
+    text = lambda group: "".join(random.Random(group).choice("abcdefgh") for _ in range(64)).encode()
+    rows = [(f"{group}-{i}".encode(), 0, group, 0, 1, False, text(group)) for i in range(copies) for group in range(groups)]
+    return spark.createDataFrame(rows, "key binary, at int, group long, before int, strings int, twice boolean, piece binary").repartition(8).localCheckpoint()
+
+
+def test_one_of_equal_pieces_keeps_its_bytes(spark):
+    pieces = built_pieces(spark, 3, 400).union(built_pieces(spark, 4, 1).where("group = 3"))
+    told = repeats.mark_equal_pieces(pieces).groupBy("group").agg(F.count(F.lit(1)), F.count("piece"), F.count_if("twice"))
+    assert sorted(tuple(r) for r in told.collect()) == [(0, 400, 1, 400), (1, 400, 1, 400), (2, 400, 1, 400), (3, 1, 1, 0)]
+
+
+def test_groups_are_exchanged_after_a_join_by_group(spark):
+    pieces = built_pieces(spark, 200, 2)
+    members = pieces.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    runs = repeats.merge_groups(pieces.join(members.hint("merge"), "group").select(*pieces.columns), 64)
+    # the join's own exchange may be read in parts, which would divide groups
+    assert "REPARTITION_BY_COL" in runs._jdf.queryExecution().executedPlan().toString()
+    assert runs.select("key").distinct().count() == 400
